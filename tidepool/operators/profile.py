@@ -149,11 +149,11 @@ def _exact_percentiles(present: DataFrame, stats: DataFrame, quantiles, names) -
     ranks = wanted.select("variable", "__q", "__h", F.explode(F.array(
         F.struct(F.lit(0).alias("__side"), F.col("__lo").alias("__rank")),
         F.struct(F.lit(1).alias("__side"), F.col("__hi").alias("__rank")))).alias("__r"))
-    ranks = ranks.select("variable", "__q", "__h", "__r.__side", "__r.__rank")
+    ranks = ranks.select(F.col("variable").alias("__var"), "__q", "__h", "__r.__side", "__r.__rank")
     hit = ranges.join(F.broadcast(ranks),
-                      (ranges["variable"] == ranks["variable"]) & (ranks["__rank"] >= ranges["__from"])
-                      & (ranks["__rank"] < ranges["__upto"]), "inner")
-    hit = hit.select(ranks["variable"], "__q", "__h", "__side", "value")
+                      (F.col("variable") == F.col("__var")) & (F.col("__rank") >= F.col("__from"))
+                      & (F.col("__rank") < F.col("__upto")), "inner")
+    hit = hit.select("variable", "__q", "__h", "__side", "value")
     sides = hit.groupBy("variable", "__q", "__h").agg(
         F.max(F.when(F.col("__side") == 0, F.col("value"))).alias("__x0"),
         F.max(F.when(F.col("__side") == 1, F.col("value"))).alias("__x1"))
