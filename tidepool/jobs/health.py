@@ -1,0 +1,85 @@
+"""Jobs over the heart-patient, embedding and line-item tables, and the raw-table
+health check."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidepool.operators.aggregate import shape
+from tidepool.plans import arrays, heart
+from tidepool.sources.tables import read_table
+
+RAW_TABLES = ["movements_2021", "movements_2022", "airport_details", "rental_listings",
+              "state_georef", "characters", "heart_patients"]
+
+
+def raw_table_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts of every raw input table."""
+    return reduce(DataFrame.unionByName, [shape(read_table(spark, folder, t), t) for t in RAW_TABLES])
+
+
+def patients(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "heart_patients").select(*heart.HEART_COLUMNS)
+
+
+def heart_status(spark: SparkSession, folder: str) -> DataFrame:
+    return heart.status(patients(spark, folder))
+
+
+def heart_complete_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return heart.complete_rows(patients(spark, folder))
+
+
+def heart_gaps_as_null(spark: SparkSession, folder: str) -> DataFrame:
+    return heart.gaps_as_null(patients(spark, folder))
+
+
+def heart_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return heart.gap_fill(patients(spark, folder))
+
+
+def heart_disease_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return heart.disease_risk(patients(spark, folder))
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "embeddings")
+
+
+def lineitem_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return arrays.lineitem_vectors(read_table(spark, folder, "lineitem"))
+
+
+def embedding_label_sums(spark: SparkSession, folder: str) -> DataFrame:
+    return arrays.label_sums(embeddings(spark, folder))
+
+
+def embedding_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    return arrays.shapes(embeddings(spark, folder))
+
+
+def embedding_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    return arrays.matrix(embeddings(spark, folder))
+
+
+def embedding_matrix_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    return arrays.flattened(embeddings(spark, folder))
+
+
+def embedding_element(spark: SparkSession, folder: str) -> DataFrame:
+    return arrays.element(embeddings(spark, folder))
+
+
+def embedding_slice(spark: SparkSession, folder: str) -> DataFrame:
+    return arrays.part(embeddings(spark, folder))
+
+
+def embedding_matrix_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return arrays.matrix_cells(embeddings(spark, folder))
+
+
+RAW_TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS n_rows, "
+    f"CAST((SELECT COUNT(*) FROM (DESCRIBE {t})) AS INTEGER) AS n_columns FROM {t}" for t in RAW_TABLES)
