@@ -31,7 +31,10 @@ def create_table(spark: SparkSession, name: str, schema: str, fmt: str = "parque
     _check_name(name)
     if "." in name:
         create_database(spark, name.split(".")[0])
-    verb = "CREATE OR REPLACE TABLE" if replace else "CREATE TABLE IF NOT EXISTS"
+    if replace:
+        # Tables with a LOCATION are external: dropping the entry keeps the files.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    verb = "CREATE TABLE" if replace else "CREATE TABLE IF NOT EXISTS"
     opts = ""
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{_escape(v)}'" for k, v in options.items()) + ")"

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Options under which comma-delimited text round-trips exactly: values holding
 # commas or quotes are quoted (quotes doubled), leading and trailing spaces are
-# kept, empty text is written as "" and NULL as \N, so the two stay distinct.
+# kept, empty text is written as a quoted empty field ("", the writer's default)
+# and NULL as \N, so the two stay distinct.
 TABLE_CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",

@@ -173,3 +173,19 @@ def read_appended_zone(spark: SparkSession, zone: str, text_columns: list[str])
 
 def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
+
+
+def publish_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Publish a micro-batch's complete result as the snapshot for ``batch_id``.
+    A batch replayed after a restart finds its snapshot already published and
+    leaves it as it is, so each batch id is published exactly once."""
+    spark = df.sparkSession
+    prefix = f"{SNAPSHOT_PREFIX}{batch_id:012d}-"
+    done = [n for n in list_names(spark, root) if n.startswith(prefix)]
+    if done:
+        return f"{root.rstrip('/')}/{done[0]}"
+    staging = f"{root.rstrip('/')}/_staging-{_run_id()}"
+    _write(df, staging, "parquet", None, None)
+    target = f"{root.rstrip('/')}/{prefix}0-batch"
+    _rename(spark, staging, target)
+    return target
