@@ -67,29 +67,40 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def numbered_partitions(df: DataFrame, order_by: list[Column], name: str = "row_index",
+                        partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows numbered 0..n-1 in the given order, plus the small table of
+    per-partition counts and offsets (``__pid``, ``__n``, ``__offset``).
+
+    The input is checkpointed once, with a unique tie-breaker, so the range
+    boundaries, the per-partition counts and the rows are all computed from
+    the same fixed data: re-run tasks reproduce the same numbering."""
+    shared_root(df.sparkSession)
+    n = _partitions(df, partitions)
+    fixed = df.withColumn("__tie", F.monotonically_increasing_id()).checkpoint(eager=True)
+    keys = list(order_by) + [F.col("__tie").asc()]
+    ranged = (fixed.repartitionByRange(n, *keys)
+                   .sortWithinPartitions(*keys)
+                   .withColumn("__pid", F.spark_partition_id())
+                   .withColumn("__local", F.monotonically_increasing_id()
+                               - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", "__n", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    numbered = (ranged.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
+                      .withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
+                      .drop("__pid", "__local", "__offset", "__tie"))
+    return numbered, offsets
+
+
 def with_row_index(df: DataFrame, order_by: list[Column], name: str = "row_index",
                    partitions: int | None = None) -> DataFrame:
     """Number rows 0..n-1 without gaps in the given order (which should be a
     total order; equal rows get distinct, interchangeable numbers).
 
-    Identical rows are spread over partitions by an extra tie-breaking key, so
+    Rows are range-partitioned on the sort keys plus a unique tie-breaker, so
     even a value repeated on a third of all rows is numbered by many tasks."""
-    shared_root(df.sparkSession)
-    n = _partitions(df, partitions)
-    keys = list(order_by) + [F.col("__tie").asc()]
-    ranged = (df.withColumn("__tie", F.monotonically_increasing_id())
-                .repartitionByRange(n, *keys)
-                .sortWithinPartitions(*keys)
-                .withColumn("__pid", F.spark_partition_id())
-                .withColumn("__local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-                .checkpoint(eager=True))
-    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    return (ranged.join(F.broadcast(offsets), "__pid")
-                  .withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
-                  .drop("__pid", "__local", "__offset", "__tie"))
+    return numbered_partitions(df, order_by, name, partitions)[0]
 
 
 def slice_rows(df: DataFrame, order_by: list[Column], start: int, stop: int,
@@ -97,7 +108,7 @@ def slice_rows(df: DataFrame, order_by: list[Column], start: int, stop: int,
     """Rows at positions ``start`` to ``stop - 1`` of the total order, with their
     position. Shallow slices use a sort and a limit; deep ones the row index."""
     if stop <= start:
-        return with_row_index(df, order_by, position or "position").limit(0)
+        return df.withColumn(position or "position", F.lit(0).cast("long")).limit(0)
     if stop <= SHALLOW_LIMIT:
         w = Window.orderBy(*order_by)
         top = df.orderBy(*order_by).limit(stop)
@@ -109,6 +120,17 @@ def slice_rows(df: DataFrame, order_by: list[Column], start: int, stop: int,
     return out if position else out.drop("position")
 
 
+def slice_at_share(df: DataFrame, order_by: list[Column], divisor: int, length: int = 1,
+                   position: str = "position") -> DataFrame:
+    """``length`` rows starting at position ``n // divisor`` (the middle for 2),
+    where n is the row count. The count comes from the numbering's small
+    per-partition table, so the input is evaluated only once."""
+    numbered, offsets = numbered_partitions(df, order_by, position)
+    total = offsets.agg(F.sum("__n")).first()[0] or 0
+    start = total // divisor
+    return numbered.where(F.col(position).between(start, start + length - 1))
+
+
 def row_at(df: DataFrame, order_by: list[Column], i: int, cols: list[str] | None = None,
            position: str = "position") -> DataFrame:
     """The row at 0-based position ``i`` (none when past the end), optionally
@@ -127,9 +149,10 @@ def running_sum(df: DataFrame, value: str, order_by: list[Column], name: str,
     groups = list(partition_by or [])
     n = _partitions(df, partitions)
     keys = [sort_key(g) for g in groups] + list(order_by)
-    ranged = (df.repartitionByRange(n, *keys)
-                .withColumn("__pid", F.spark_partition_id())
-                .checkpoint(eager=True))
+    # Fixed input: the range boundaries and partition ids come out the same
+    # in every pass over it, so totals and rows agree.
+    ranged = (df.checkpoint(eager=True).repartitionByRange(n, *keys)
+                .withColumn("__pid", F.spark_partition_id()))
     totals = ranged.groupBy("__pid", *groups).agg(F.sum(value).alias("__total"))
     before = (Window.partitionBy(*[quoted(g) for g in groups]).orderBy("__pid")
               .rowsBetween(Window.unboundedPreceding, -1))

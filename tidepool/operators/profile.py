@@ -54,11 +54,13 @@ def _ordered(df: DataFrame, values: DataFrame, name_col: str = "variable") -> Da
 
 
 def distinct_counts(df: DataFrame, cols: list[str] | None = None, approx: bool = False,
-                    rsd: float = 0.01, name: str = "n_distinct") -> DataFrame:
+                    lg_k: int = 14, name: str = "n_distinct") -> DataFrame:
     """Number of distinct present values per column, one row per column.
 
-    Exact counts go through a distinct on (variable, value); ``approx=True``
-    uses one HyperLogLog++ sketch per column in a single pass instead."""
+    Exact counts go through a distinct on (variable, value). ``approx=True``
+    builds one HyperLogLog sketch per column in a single pass instead (``lg_k``
+    14 gives a relative standard error of about 0.8%); sketches are merged
+    inside each task, so only one small sketch per task and column is shuffled."""
     chosen = cols or df.columns
     if approx:
         types = dict(df.dtypes)
@@ -66,8 +68,12 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None, approx: bool =
         for c in chosen:
             value = quoted(c)
             if types[c] in _FLOATING:
+                # Sketches take text or integers: NaN is missing and -0.0 equals 0.0.
                 value = F.nanvl(value, F.lit(None).cast(types[c]))
-            aggs.append(F.approx_count_distinct(value, rsd).alias(c))
+                value = F.when(value == 0, F.lit(0.0)).otherwise(value.cast("double")).cast("string")
+            elif types[c] not in _INTEGRAL and types[c] not in ("string", "binary"):
+                value = value.cast("string")
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(c))
         wide = df.agg(*aggs)
         stacked = wide.select(F.inline(F.array(*[
             F.struct(F.lit(c).alias("variable"), F.col(f"`{c}`").cast("long").alias(name)) for c in chosen])))

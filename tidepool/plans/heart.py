@@ -47,6 +47,8 @@ def gap_fill(heart: DataFrame) -> DataFrame:
 def _features(heart: DataFrame) -> tuple[DataFrame, list[str]]:
     """Numeric feature columns with missing values as NULL plus one indicator per
     column that can be missing; categorical codes become text for encoding."""
+    from tidepool.sources.zones import shared_root
+    shared_root(heart.sparkSession)
     df = nan_to_null(heart)
     numeric = [c for c in HEART_COLUMNS if c not in ("patient_id", LABEL, "gender")]
     cols = {f"__miss_{c}": F.col(c).isNull().cast("double") for c in numeric}
@@ -56,27 +58,32 @@ def _features(heart: DataFrame) -> tuple[DataFrame, list[str]]:
     return df.withColumns(cols), numeric
 
 
-def _pipeline(numeric: list[str]):
+def _feature_pipeline(numeric: list[str]):
+    """Imputation, encoding and scaling: statistics of the features only, never of
+    the labels, so one fit serves every fold."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 
     num_in = [f"__num_{c}" for c in numeric]
     num_out = [f"__imp_{c}" for c in numeric]
     cats = [f"__cat_{c}" for c in CATEGORICAL]
     return Pipeline(stages=[
-        Imputer(inputCols=num_in, outputCols=num_out, strategy="median"),
+        Imputer(inputCols=num_in, outputCols=num_out, strategy="median", relativeError=0.001),
         StringIndexer(inputCols=cats, outputCols=[c + "_idx" for c in cats], handleInvalid="keep"),
         OneHotEncoder(inputCols=[c + "_idx" for c in cats], outputCols=[c + "_vec" for c in cats],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=num_out + [f"__miss_{c}" for c in numeric] + [c + "_vec" for c in cats],
                         outputCol="__raw_features"),
         StandardScaler(inputCol="__raw_features", outputCol="__features", withMean=False, withStd=True),
-        LogisticRegression(featuresCol="__features", labelCol="__label", regParam=0.01,
-                           elasticNetParam=0.0, maxIter=100, probabilityCol="__prob"),
     ])
 
 
+def _classifier():
+    from pyspark.ml.classification import LogisticRegression
+    return LogisticRegression(featuresCol="__features", labelCol="__label", regParam=0.01,
+                              elasticNetParam=0.0, maxIter=50, probabilityCol="__prob")
+
+
 def _positive_probability(scored: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
     return scored.select("patient_id", vector_to_array("__prob")[1].alias("p_disease"))
@@ -84,17 +91,20 @@ def _positive_probability(scored: DataFrame) -> DataFrame:
 
 def disease_risk(heart: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
     """Probability of heart disease for every patient (``patient_id``,
-    ``p_disease``). Labelled patients are scored out of fold."""
+    ``p_disease``). Labelled patients are scored out of fold; the featurised
+    table is checkpointed once and shared by every fit."""
     df, numeric = _features(heart)
     df = df.withColumn("__fold", F.pmod(F.xxhash64("patient_id", F.lit(seed)), F.lit(folds)))
-    labelled = df.where(F.col("__label").isNotNull())
-    unlabelled = df.where(F.col("__label").isNull())
-    pipeline = _pipeline(numeric)
+    features = (_feature_pipeline(numeric).fit(df).transform(df)
+                .select("patient_id", "__fold", "__label", "__features")
+                .checkpoint(eager=True))
+    labelled = features.where(F.col("__label").isNotNull())
+    unlabelled = features.where(F.col("__label").isNull())
     parts = []
     for k in range(folds):
-        model = pipeline.fit(labelled.where(F.col("__fold") != k))
+        model = _classifier().fit(labelled.where(F.col("__fold") != k))
         parts.append(_positive_probability(model.transform(labelled.where(F.col("__fold") == k))))
-    parts.append(_positive_probability(pipeline.fit(labelled).transform(unlabelled)))
+    parts.append(_positive_probability(_classifier().fit(labelled).transform(unlabelled)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

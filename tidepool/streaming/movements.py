@@ -20,12 +20,14 @@ from tidepool.sources.zones import publish_batch, read_current, text_schema
 
 
 def movement_file_stream(spark: SparkSession, landing: str, pattern: str = "movements_*.parquet",
-                         files_per_batch: int = 1) -> DataFrame:
-    """Stream of raw movement rows from Parquet extract files landing in ``landing``."""
-    return (spark.readStream.schema(text_schema(av.MOVEMENT_COLUMNS))
-                 .option("maxFilesPerTrigger", files_per_batch)
-                 .option("pathGlobFilter", pattern)
-                 .parquet(landing))
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Stream of raw movement rows from Parquet extract files landing in
+    ``landing``; each micro-batch takes the files landed since the last one
+    (at most ``files_per_batch`` when given)."""
+    reader = spark.readStream.schema(text_schema(av.MOVEMENT_COLUMNS)).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def clean_movement_stream(raw: DataFrame, start: str = av.STUDY_START, end: str = av.STUDY_END) -> DataFrame:
