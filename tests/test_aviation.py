@@ -110,3 +110,18 @@ def test_edge_rows(spark):
                    ("2021-01-03", 0, "internacional"),
                    ("2021-01-04", 7, "Domestico"), ("2021-01-04", 7, "Domestico"),
                    ("2022-06-30", 0, "Domestico")]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("name,sql", [("airline_name_variants", av.AIRLINE_NAME_VARIANTS_SQL),
+                                      ("republished_movement_changes", av.REPUBLISHED_MOVEMENT_CHANGES_SQL)])
+def test_added_queries(spark, request, which, name, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(getattr(jobs, name)(spark, folder), sql, folder)
+
+
+def test_name_key_joins_spellings(spark):
+    # Airline names made up for the test.
+    df = spark.createDataFrame([("LÍNEAS AÉREAS S.A.",), ("Líneas Aéreas SA",), ("OTHER",)], "aerolinea_nombre string")
+    keys = [r.k for r in df.select(av.airline_name_key().alias("k")).collect()]
+    assert keys[0] == keys[1] != keys[2]

@@ -43,3 +43,9 @@ def test_rating_rounding_and_filters(spark):
     assert {r.rate_daily for r in out} == {45}
     assert {r.GNIS_Code for r in out if r.state_name == "AA"} == {1234}
     assert rt.well_rated_non_gasoline(rt.clean_rentals(lst, st)).first()[0] == 4 + 1
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rentals_by_make_year(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(jobs.rentals_by_make_year(spark, folder), rt.RENTALS_BY_MAKE_YEAR_SQL, folder)

@@ -108,3 +108,11 @@ def movement_distinct_counts_approx(spark: SparkSession, folder: str) -> DataFra
 
 def passenger_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     return av.passenger_profile_approx(flights(spark, folder))
+
+
+def airline_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return av.airline_name_variants(flights(spark, folder))
+
+
+def republished_movement_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return av.republished_movement_changes(*movement_extracts(spark, folder))

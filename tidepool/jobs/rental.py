@@ -38,3 +38,7 @@ def unmatched_rental_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def rentals_by_state_fuel(spark: SparkSession, folder: str) -> DataFrame:
     return rt.rentals_by_state_fuel(rentals(spark, folder))
+
+
+def rentals_by_make_year(spark: SparkSession, folder: str) -> DataFrame:
+    return rt.rentals_by_make_year(rentals(spark, folder))

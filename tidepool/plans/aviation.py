@@ -284,6 +284,57 @@ def passenger_profile_approx(flights: DataFrame, accuracy: int = 10_000) -> Data
                       *[F.col("__p")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
 
+def airline_name_key(column: str = "aerolinea_nombre") -> Column:
+    """Airline name reduced to its letters and digits, upper-cased: spellings such
+    as ``X S.A.`` and ``X SA`` share a key."""
+    return F.upper(F.regexp_replace(F.col(column), r"[^\p{L}\p{N}]", ""))
+
+
+def airline_name_variants(flights: DataFrame) -> DataFrame:
+    """Airline names that share a key with another spelling, with each
+    spelling's departures and passengers. Departures are summed per spelling
+    first, so the variant check works on one row per spelling."""
+    per_name = (exclude(departures(flights), "aerolinea_nombre", NO_AIRLINE)
+                .groupBy("aerolinea_nombre")
+                .agg(F.count(F.lit(1)).alias("n_departures"),
+                     F.sum("pasajeros").cast("long").alias("total_pasajeros"))
+                .withColumn("name_key", airline_name_key()))
+    spellings = (per_name.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_spellings"))
+                 .where(F.col("n_spellings") >= 2))
+    return (per_name.join(spellings, "name_key")
+                    .select("name_key", "aerolinea_nombre", "n_spellings", "n_departures", "total_pasajeros"))
+
+
+# Raw columns that identify a movement across extracts (all but grade and passengers).
+MOVEMENT_IDENTITY = [c for c in MOVEMENT_COLUMNS if c not in ("pasajeros", "calidad_dato")]
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], flag: str) -> DataFrame:
+    keys = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols]).distinct().withColumn(flag, F.lit(True))
+    cond = [left[c].eqNullSafe(keys[f"__r_{c}"]) for c in cols]
+    joined = left.join(keys, cond, "left")
+    return joined.select(*left.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+
+
+def republished_movement_changes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """How the second extract re-publishes movements of the first. Each distinct
+    raw row of the second extract whose movement (all columns but grade and
+    passengers) appears in the first is ``unchanged`` (the same raw row is in
+    the first), ``re_graded`` (same passengers, other grade) or ``corrected``
+    (other passengers); counted per month of the movement date. Every lookup
+    is a join on distinct keys, so rows never pair up within a movement."""
+    a = first.select(*MOVEMENT_COLUMNS)
+    b = second.select(*MOVEMENT_COLUMNS).distinct()
+    b = _null_safe_join(b, a, MOVEMENT_IDENTITY, "__movement")
+    b = b.where("__movement")
+    b = _null_safe_join(b, a, MOVEMENT_IDENTITY + ["pasajeros"], "__same_pax")
+    b = _null_safe_join(b, a, MOVEMENT_COLUMNS, "__same_row")
+    status = (F.when(F.col("__same_row"), "unchanged")
+               .when(F.col("__same_pax"), "re_graded").otherwise("corrected"))
+    month = F.trunc(parse_day_first_date("fecha"), "month")
+    return b.groupBy(month.alias("month"), status.alias("status")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw tables registered under their own names.
 
@@ -446,3 +497,34 @@ numbered AS (SELECT *, CAST(row_number() OVER (ORDER BY {_POSITION_SQL}) - 1 AS
              FROM clean_flights)
 SELECT * FROM numbered WHERE position = (SELECT COUNT(*) // 3 FROM clean_flights)
 """
+
+AIRLINE_NAME_VARIANTS_SQL = f"""{_WITH_FLIGHTS},
+per_name AS (
+  SELECT aerolinea_nombre, COUNT(*) AS n_departures, CAST(SUM(pasajeros) AS BIGINT) AS total_pasajeros,
+         upper(regexp_replace(aerolinea_nombre, '[^\\p{{L}}\\p{{N}}]', '', 'g')) AS name_key
+  FROM clean_flights WHERE tipo_de_movimiento = 'Despegue' AND aerolinea_nombre <> '0'
+  GROUP BY aerolinea_nombre),
+keys AS (SELECT name_key, COUNT(*) AS n_spellings FROM per_name GROUP BY name_key HAVING COUNT(*) >= 2)
+SELECT p.name_key, p.aerolinea_nombre, k.n_spellings, p.n_departures, p.total_pasajeros
+FROM per_name p JOIN keys k ON p.name_key = k.name_key
+"""
+
+_IDENTITY_SQL = " AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in MOVEMENT_IDENTITY)
+
+REPUBLISHED_MOVEMENT_CHANGES_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM movements_2022),
+tagged AS (
+  SELECT b.*,
+    EXISTS (SELECT 1 FROM movements_2021 a WHERE {_IDENTITY_SQL}) AS movement,
+    EXISTS (SELECT 1 FROM movements_2021 a WHERE {_IDENTITY_SQL}
+            AND b.pasajeros IS NOT DISTINCT FROM a.pasajeros) AS same_pax,
+    EXISTS (SELECT 1 FROM movements_2021 a WHERE {_IDENTITY_SQL}
+            AND b.pasajeros IS NOT DISTINCT FROM a.pasajeros
+            AND b.calidad_dato IS NOT DISTINCT FROM a.calidad_dato) AS same_row
+  FROM b)
+SELECT CAST(date_trunc('month', CASE WHEN regexp_matches(fecha, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$')
+            THEN CAST(try_strptime(fecha, '%d/%m/%Y') AS DATE) END) AS DATE) AS month,
+  CASE WHEN same_row THEN 'unchanged' WHEN same_pax THEN 're_graded' ELSE 'corrected' END AS status,
+  COUNT(*) AS n_rows
+FROM tagged WHERE movement GROUP BY 1, 2
+"""

@@ -108,6 +108,14 @@ def rentals_by_state_fuel(rentals: DataFrame) -> DataFrame:
         F.avg("rate_daily").alias("avg_rate_daily"))
 
 
+def rentals_by_make_year(rentals: DataFrame) -> DataFrame:
+    """Listing rows, mean rating and mean daily rate per vehicle make and model year."""
+    return rentals.groupBy("make", "year").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.avg("rating").alias("avg_rating"),
+        F.avg("rate_daily").alias("avg_rate_daily"))
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw tables registered under their own names.
 
@@ -164,3 +172,8 @@ SELECT Name_State, fuelType, COUNT(*) AS n_listings, avg(rating) AS avg_rating,
        avg(rate_daily) AS avg_rate_daily
 FROM clean_rentals GROUP BY Name_State, fuelType
 """
+
+RENTALS_BY_MAKE_YEAR_SQL = f"""{_WITH_RENTALS}
+SELECT make, year, COUNT(*) AS n_listings, avg(rating) AS avg_rating, avg(rate_daily) AS avg_rate_daily
+FROM clean_rentals GROUP BY make, year
+"""
