@@ -71,8 +71,11 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None, approx: bool =
                 # Sketches take text or integers: NaN is missing and -0.0 equals 0.0.
                 value = F.nanvl(value, F.lit(None).cast(types[c]))
                 value = F.when(value == 0, F.lit(0.0)).otherwise(value.cast("double")).cast("string")
-            elif types[c] not in _INTEGRAL and types[c] not in ("string", "binary"):
+            elif types[c] not in _INTEGRAL:
                 value = value.cast("string")
+            if types[c] not in _INTEGRAL:
+                # The sketch skips empty text, which is a value here: prefix every text.
+                value = F.concat(F.lit("v"), value)
             aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(c))
         wide = df.agg(*aggs)
         stacked = wide.select(F.inline(F.array(*[
