@@ -60,16 +60,17 @@ def test_ingest_replaces_zone(spark, odd):
 def test_append_skips_loaded_files_and_partial_writes(spark, scratch, odd):
     landing = _landing(scratch, odd, ["movements_2021"])
     zone = os.path.join(scratch, "zones", os.path.basename(landing))
-    files = {"movements_2021": os.path.join(landing, "movements_2021.parquet")}
-    first = loads.ingest_append(spark, files, zone, av.MOVEMENT_COLUMNS)
-    n2021 = spark.read.parquet(files["movements_2021"]).count()
-    assert first.count() == n2021
+    first_file = os.path.join(landing, "movements_2021.parquet")
+    first = loads.ingest_append(spark, [first_file], zone, av.MOVEMENT_COLUMNS)
+    assert first.count() == spark.read.parquet(first_file).count()
     # A run that stopped while writing leaves only a hidden staging folder.
-    spark.read.parquet(files["movements_2021"]).write.parquet(os.path.join(zone, "_staging-stopped"))
+    spark.read.parquet(first_file).write.parquet(os.path.join(zone, "_staging-stopped", "source_file=movements_2022"))
     shutil.copy(os.path.join(odd, "movements_2022.parquet"), os.path.join(landing, "movements_2022.parquet"))
-    files["movements_2022"] = os.path.join(landing, "movements_2022.parquet")
+    files = [first_file, os.path.join(landing, "movements_2022.parquet")]
     loads.ingest_append(spark, files, zone, av.MOVEMENT_COLUMNS)
-    final = loads.ingest_append(spark, files, zone, av.MOVEMENT_COLUMNS)
+    # The same file name delivered again adds nothing.
+    final = loads.ingest_append(spark, files + [os.path.join(landing, "movements_2022.parquet")], zone,
+                                av.MOVEMENT_COLUMNS)
     assert_same(final, loads.INGEST_MOVEMENT_FILES_SQL, odd)
 
 

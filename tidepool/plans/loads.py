@@ -20,8 +20,8 @@ from tidepool.plans import rental as rt
 from tidepool.sources.catalog import create_table, point_table_at
 from tidepool.sources.delimited import TABLE_CSV_OPTIONS
 from tidepool.sources.zones import (
-    append_file, publish_snapshot, read_appended_zone, read_zone_snapshot, replace_zone,
-    tag_source_file, work_path,
+    append_files, loaded_files, publish_snapshot, read_appended_zone, read_zone_snapshot,
+    replace_zone, tag_source_file, work_path,
 )
 
 MOVEMENT_TABLE = "aviacion_civil.aeropuerto_tabla"
@@ -73,16 +73,25 @@ def ingest_replace(spark: SparkSession, files: list[str], zone: str, columns: li
     return read_zone_snapshot(spark, zone, columns)
 
 
-def ingest_append(spark: SparkSession, files: dict[str, str], zone: str, columns: list[str]) -> DataFrame:
-    """Add landed files (name -> path) to the raw zone, skipping names already
-    there. Each file is published on its own with one rename, so a stopped run
-    never leaves a file partly or doubly loaded."""
-    for name, path in files.items():
-        raw = spark.read.parquet(path)
-        append_file(raw.select(*[F.col(c).cast("string").alias(c) for c in columns]), name, zone)
+def ingest_append(spark: SparkSession, files: list[str], zone: str, columns: list[str]) -> DataFrame:
+    """Add landed Parquet files to the raw zone, skipping files whose name
+    (without extension) is already there; rows keep every column as text plus
+    ``source_file``. New files are written in one job and published one rename
+    per file, so a stopped run never leaves a file partly or doubly loaded."""
+    done = loaded_files(spark, zone)
+    fresh = list({_stem(f): f for f in reversed(files) if _stem(f) not in done}.values())
+    if fresh:
+        raw = spark.read.parquet(*fresh)
+        text = raw.select(*[F.col(c).cast("string").alias(c) for c in columns])
+        append_files(tag_source_file(text), zone)
     return read_appended_zone(spark, zone, columns)
 
 
+def _stem(path: str) -> str:
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return name.rsplit(".", 1)[0] if "." in name else name
+
+
 def delimited_round_trip(df: DataFrame, name: str, schema: str, root: str | None = None) -> DataFrame:
     """Store ``df`` as a comma-delimited text table (a fresh location per run)
     and read the table back with the same schema."""

@@ -147,20 +147,25 @@ def loaded_files(spark: SparkSession, zone: str) -> set[str]:
     return {n[len(prefix):] for n in list_names(spark, zone) if n.startswith(prefix)}
 
 
-def append_file(df: DataFrame, name: str, zone: str) -> bool:
-    """Add one landed file's rows to an appendable raw zone unless a file of that
-    name is already there. The rows are written to a hidden staging folder and
-    published by renaming it to ``source_file=<name>``, so a file is loaded
-    exactly once even if the run stops and is restarted. Returns True when the
-    file was added."""
-    spark = df.sparkSession
-    if name in loaded_files(spark, zone):
-        return False
+def append_files(df_with_source: DataFrame, zone: str) -> list[str]:
+    """Add landed files to an appendable raw zone. ``df_with_source`` holds the
+    rows of the newly landed files tagged with ``source_file``; files whose name
+    is already in the zone are skipped. All new files are written in one job to
+    a hidden staging folder, partitioned by file, and each file's folder is then
+    published with its own rename, so every file is loaded exactly once even if
+    the run stops and is restarted. Returns the names added."""
+    spark = df_with_source.sparkSession
+    done = loaded_files(spark, zone)
+    fresh = df_with_source.where(~F.col(FILE_PARTITION).isin(list(done))) if done else df_with_source
     staging = f"{zone.rstrip('/')}/_staging-{_run_id()}"
-    _write(df.drop(FILE_PARTITION) if FILE_PARTITION in df.columns else df,
-           staging, "parquet", None, None)
-    _rename(spark, staging, f"{zone.rstrip('/')}/{FILE_PARTITION}={name}")
-    return True
+    _write(fresh, staging, "parquet", None, [FILE_PARTITION])
+    added = []
+    prefix = FILE_PARTITION + "="
+    for entry in list_names(spark, staging):
+        if entry.startswith(prefix):
+            _rename(spark, f"{staging}/{entry}", f"{zone.rstrip('/')}/{entry}")
+            added.append(entry[len(prefix):])
+    return added
 
 
 def read_appended_zone(spark: SparkSession, zone: str, text_columns: list[str]) -> DataFrame:
