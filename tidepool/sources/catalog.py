@@ -31,9 +31,12 @@ def create_table(spark: SparkSession, name: str, schema: str, fmt: str = "parque
     _check_name(name)
     if "." in name:
         create_database(spark, name.split(".")[0])
-    if replace:
-        # Tables with a LOCATION are external: dropping the entry keeps the files.
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if replace and spark.catalog.tableExists(name):
+        # Only external tables (with their own LOCATION) are replaced: dropping
+        # their entry keeps the files. A managed table would lose its data.
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"refusing to replace managed table {name}")
+        spark.sql(f"DROP TABLE {name}")
     verb = "CREATE TABLE" if replace else "CREATE TABLE IF NOT EXISTS"
     opts = ""
     if options:
