@@ -4,8 +4,9 @@ departure table.
 Extract files are read as a file stream, one file per micro-batch. A raw row is
 counted once however many files repeat it: rows are de-duplicated on all raw
 columns with state kept in the checkpoint, and since rows for any date can
-arrive at any time there is no watermark bounding that state (use the RocksDB
-state store for large volumes). Only rows that pass the cleaning filters enter
+arrive at any time there is no watermark bounding that state; it holds a
+32-byte digest per distinct row (configure the RocksDB state store provider for
+large volumes, so state lives on local disk rather than in executor memory). Only rows that pass the cleaning filters enter
 the state. Progress, state and sink commits live in the checkpoint folder, so a
 stopped job resumes where it left off and neither loses nor repeats rows.
 """
@@ -30,12 +31,20 @@ def movement_file_stream(spark: SparkSession, landing: str, pattern: str = "move
     return reader.parquet(landing)
 
 
+def row_digest(columns: list[str]):
+    """SHA-256 of a row's values (field names kept, so NULL and empty text
+    differ): 32 bytes that stand for the whole row in de-duplication state."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+
+
 def clean_movement_stream(raw: DataFrame, start: str = av.STUDY_START, end: str = av.STUDY_END) -> DataFrame:
     """The clean-flights rules on a stream: keep candidate raw rows, drop rows
-    already seen in any earlier file, then type them."""
+    already seen in any earlier file, then type them. The state keeps a 32-byte
+    digest per distinct candidate row instead of the row itself."""
     in_period = av.parse_day_first_date("fecha").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     candidates = raw.where(in_period & (F.col("clasificacion_vuelo") != av.INTERNATIONAL))
-    return av.type_movements(candidates.dropDuplicates(av.MOVEMENT_COLUMNS))
+    keyed = candidates.withColumn("__row", row_digest(av.MOVEMENT_COLUMNS))
+    return av.type_movements(keyed.dropDuplicates(["__row"]))
 
 
 def run_flight_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
