@@ -62,9 +62,12 @@ def tail(df: DataFrame, columns: list[str], n: int = 5) -> DataFrame:
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Range partitions for ``df``: as given, else the larger of the session's
+    shuffle partitions and the partitions ``df`` already has, so partition
+    size follows the data (adaptive execution cannot split range partitions)."""
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
 
 
 def numbered_partitions(df: DataFrame, order_by: list[Column], name: str = "row_index",
@@ -76,8 +79,8 @@ def numbered_partitions(df: DataFrame, order_by: list[Column], name: str = "row_
     boundaries, the per-partition counts and the rows are all computed from
     the same fixed data: re-run tasks reproduce the same numbering."""
     shared_root(df.sparkSession)
-    n = _partitions(df, partitions)
     fixed = df.withColumn("__tie", F.monotonically_increasing_id()).checkpoint(eager=True)
+    n = _partitions(fixed, partitions)
     keys = list(order_by) + [F.col("__tie").asc()]
     ranged = (fixed.repartitionByRange(n, *keys)
                    .sortWithinPartitions(*keys)
@@ -147,12 +150,12 @@ def running_sum(df: DataFrame, value: str, order_by: list[Column], name: str,
     partition totals, so a large group is summed by many tasks."""
     shared_root(df.sparkSession)
     groups = list(partition_by or [])
-    n = _partitions(df, partitions)
     keys = [sort_key(g) for g in groups] + list(order_by)
     # Fixed input: the range boundaries and partition ids come out the same
     # in every pass over it, so totals and rows agree.
-    ranged = (df.checkpoint(eager=True).repartitionByRange(n, *keys)
-                .withColumn("__pid", F.spark_partition_id()))
+    fixed = df.checkpoint(eager=True)
+    ranged = (fixed.repartitionByRange(_partitions(fixed, partitions), *keys)
+                   .withColumn("__pid", F.spark_partition_id()))
     totals = ranged.groupBy("__pid", *groups).agg(F.sum(value).alias("__total"))
     before = (Window.partitionBy(*[quoted(g) for g in groups]).orderBy("__pid")
               .rowsBetween(Window.unboundedPreceding, -1))
