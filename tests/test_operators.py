@@ -167,3 +167,13 @@ def test_label_nulls(spark):
     got = [r[0] for r in df.select(concat_label("L: ", F.col("x"), " / ", F.col("y"))).collect()]
     assert got == ["L: a / b", None]
     assert not math.isnan(0.0)
+
+
+def test_strict_dates_under_legacy_parser(spark):
+    df = spark.createDataFrame([("31/02/2021",), ("28/02/2021",)], "t string")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        got = [r[0] for r in df.select(parse_day_first_date("t").cast("string")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.legacy.timeParserPolicy")
+    assert got == [None, "2021-02-28"]
