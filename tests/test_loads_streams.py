@@ -120,3 +120,17 @@ def test_stream_jobs_match_batch(spark, small):
     assert_same(streams.flight_stream_load(spark, small), av.CLEAN_FLIGHTS_SQL, small)
     sql = f"SELECT * FROM ({av.AIRPORT_DAILY_TRAFFIC_SQL}) WHERE tipo_de_movimiento = 'Despegue'"
     assert_same(streams.airport_daily_traffic_stream(spark, small), sql, small)
+
+
+def test_ingest_delimited_landed_files(spark, scratch, small):
+    import duckdb
+    landing = tempfile.mkdtemp(prefix="csv-landing-", dir=scratch)
+    for name in loads.MOVEMENT_FILES:
+        duckdb.execute(f"COPY (SELECT * FROM read_parquet('{os.path.join(small, name + '.parquet')}')) "
+                       f"TO '{os.path.join(landing, name + '.csv')}' (HEADER, DELIMITER ';')")
+    files = [os.path.join(landing, f"{n}.csv") for n in loads.MOVEMENT_FILES]
+    zone = os.path.join(scratch, "csv-zone", os.path.basename(landing))
+    out = loads.ingest_replace(spark, files, zone, av.MOVEMENT_COLUMNS, fmt="csv")
+    assert out.count() == sum(spark.read.parquet(os.path.join(small, f"{n}.parquet")).count()
+                              for n in loads.MOVEMENT_FILES)
+    assert {r.source_file for r in out.select("source_file").distinct().collect()} == set(loads.MOVEMENT_FILES)

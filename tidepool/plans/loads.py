@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tidepool.plans import aviation as av
 from tidepool.plans import rental as rt
 from tidepool.sources.catalog import create_table, point_table_at
-from tidepool.sources.delimited import TABLE_CSV_OPTIONS
+from tidepool.sources.delimited import TABLE_CSV_OPTIONS, read_delimited
+from tidepool.sources.tables import require_columns
 from tidepool.sources.zones import (
     append_files, loaded_files, publish_snapshot, read_appended_zone, read_zone_snapshot,
     replace_zone, tag_source_file, work_path,
@@ -62,18 +63,29 @@ def rental_load(spark: SparkSession, listings: DataFrame, states: DataFrame,
     return load_table(rt.clean_rentals(listings, states), RENTAL_TABLE, root)
 
 
-def ingest_replace(spark: SparkSession, files: list[str], zone: str, columns: list[str]) -> DataFrame:
-    """Replace the raw zone with every row of the landed ``files`` (Parquet), all
-    columns as text plus ``source_file``. The zone switches to the new content
-    in one step; rows of files no longer landed disappear."""
-    raw = spark.read.parquet(*files)
-    text = raw.select(*[F.col(c).cast("string").alias(c) for c in columns])
+def read_landed(spark: SparkSession, files: list[str], columns: list[str],
+                fmt: str = "parquet", sep: str = ";") -> DataFrame:
+    """Landed files as text columns in the expected order: Parquet files, or
+    delimited files with a header (every value read as text). A file lacking
+    an expected header fails the read before anything is written."""
+    raw = spark.read.parquet(*files) if fmt == "parquet" else read_delimited(spark, files, sep=sep)
+    require_columns(raw, columns, "landed files")
+    return raw.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+
+
+def ingest_replace(spark: SparkSession, files: list[str], zone: str, columns: list[str],
+                   fmt: str = "parquet", sep: str = ";") -> DataFrame:
+    """Replace the raw zone with every row of the landed ``files``, all columns
+    as text plus ``source_file``. The zone switches to the new content in one
+    step; rows of files no longer landed disappear."""
+    text = read_landed(spark, files, columns, fmt, sep)
     tagged = tag_source_file(text)
     replace_zone(tagged, zone)
     return read_zone_snapshot(spark, zone, columns)
 
 
-def ingest_append(spark: SparkSession, files: list[str], zone: str, columns: list[str]) -> DataFrame:
+def ingest_append(spark: SparkSession, files: list[str], zone: str, columns: list[str],
+                  fmt: str = "parquet", sep: str = ";") -> DataFrame:
     """Add landed Parquet files to the raw zone, skipping files whose name
     (without extension) is already there; rows keep every column as text plus
     ``source_file``. New files are written in one job and published one rename
@@ -81,9 +93,7 @@ def ingest_append(spark: SparkSession, files: list[str], zone: str, columns: lis
     done = loaded_files(spark, zone)
     fresh = list({_stem(f): f for f in reversed(files) if _stem(f) not in done}.values())
     if fresh:
-        raw = spark.read.parquet(*fresh)
-        text = raw.select(*[F.col(c).cast("string").alias(c) for c in columns])
-        append_files(tag_source_file(text), zone)
+        append_files(tag_source_file(read_landed(spark, fresh, columns, fmt, sep)), zone)
     return read_appended_zone(spark, zone, columns)
 
 
