@@ -169,11 +169,12 @@ def test_label_nulls(spark):
     assert not math.isnan(0.0)
 
 
-def test_strict_dates_under_legacy_parser(spark):
-    df = spark.createDataFrame([("31/02/2021",), ("28/02/2021",)], "t string")
-    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+@pytest.mark.parametrize("policy", ["LEGACY", "EXCEPTION"])
+def test_strict_dates_under_other_parser_policies(spark, policy):
+    df = spark.createDataFrame([("31/02/2021",), ("28/02/2021",), ("07/3/2021",)], "t string")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
     try:
         got = [r[0] for r in df.select(parse_day_first_date("t").cast("string")).collect()]
     finally:
         spark.conf.unset("spark.sql.legacy.timeParserPolicy")
-    assert got == [None, "2021-02-28"]
+    assert got == [None, "2021-02-28", None]

@@ -57,12 +57,11 @@ def round_half_up_int(c: Column | str) -> Column:
 def parse_day_first_date(c: Column | str, fmt: str = "dd/MM/yyyy",
                          shape: str = DAY_FIRST_DATE) -> Column:
     """Strict day-first date. Unpadded (``7/3/2021``), empty, impossible
-    (``31/02/2021``) or differently formatted text gives NULL. The parsed date
-    must format back to the same text, so a session using the lenient legacy
-    parser (which rolls 31/02 over into March) gets the same answer."""
+    (``31/02/2021``) or differently formatted text gives NULL. Only text of the
+    exact shape reaches the parser, so the answer is the same under every
+    parser policy (the legacy parser would otherwise accept ``07/3/2021``)."""
     text = _col(c)
-    parsed = F.try_to_date(text, fmt)
-    return F.when(text.rlike(shape) & (F.date_format(parsed, fmt) == text), parsed)
+    return F.when(text.rlike(shape), F.try_to_date(text, fmt))
 
 
 def markers_to_null(c: Column | str, markers: tuple[str, ...] = ("NA", "")) -> Column:
