@@ -3,9 +3,9 @@
 Positions need a total order. Instead of a window over the whole table (which
 sends every row to one task), rows are range-partitioned on the sort keys,
 sorted within each partition, and numbered locally; a tiny table of per-partition
-counts gives each partition its starting offset. The partitioned data is
-checkpointed first so that the counts and the rows come from the same
-partitioning even if tasks are re-run.
+counts gives each partition its starting offset. The input is checkpointed
+first, so the range boundaries, the counts and the rows all come from the same
+fixed data even if tasks are re-run.
 """
 
 from __future__ import annotations
