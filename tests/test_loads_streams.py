@@ -134,3 +134,10 @@ def test_ingest_delimited_landed_files(spark, scratch, small):
     assert out.count() == sum(spark.read.parquet(os.path.join(small, f"{n}.parquet")).count()
                               for n in loads.MOVEMENT_FILES)
     assert {r.source_file for r in out.select("source_file").distinct().collect()} == set(loads.MOVEMENT_FILES)
+
+
+def test_reports_run_on_the_loaded_table(spark, small):
+    jobs.aviation_load(spark, small)
+    spark.sql(f"DROP TABLE {loads.MOVEMENT_TABLE}")  # as in a new session: only the files remain
+    table = loads.read_loaded_table(spark, loads.MOVEMENT_TABLE)
+    assert_same(av.top_airlines(table), av.TOP_AIRLINES_SQL, small, ordered=True)

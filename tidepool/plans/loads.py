@@ -21,7 +21,7 @@ from tidepool.sources.catalog import create_table, point_table_at
 from tidepool.sources.delimited import TABLE_CSV_OPTIONS, read_delimited
 from tidepool.sources.tables import require_columns
 from tidepool.sources.zones import (
-    append_files, loaded_files, publish_snapshot, read_appended_zone, read_zone_snapshot,
+    append_files, current_snapshot, loaded_files, publish_snapshot, read_appended_zone, read_zone_snapshot,
     replace_zone, tag_source_file, work_path,
 )
 
@@ -43,6 +43,15 @@ def load_table(df: DataFrame, name: str, root: str) -> DataFrame:
     return point_table_at(spark, name, snapshot)
 
 
+def read_loaded_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
+    """The newest complete snapshot of a loaded table, from any session: the
+    catalog entry is (re)pointed at it and the table returned; None before the
+    first load."""
+    root = root or work_path(spark, "warehouse")
+    snapshot = current_snapshot(spark, f"{root}/{name.replace('.', '/')}")
+    return point_table_at(spark, name, snapshot) if snapshot else None
+
+
 def aviation_load(spark: SparkSession, movements: list[DataFrame], airports_raw: DataFrame,
                   root: str | None = None) -> DataFrame:
     """Clean the movement extracts and the airport list and replace both tables.
