@@ -114,6 +114,7 @@ def test_edge_rows(spark):
 
 @pytest.mark.parametrize("which", ["small", "odd"])
 @pytest.mark.parametrize("name,sql", [("airline_name_variants", av.AIRLINE_NAME_VARIANTS_SQL),
+                                      ("airport_hourly_departures", av.AIRPORT_HOURLY_DEPARTURES_SQL),
                                       ("republished_movement_changes", av.REPUBLISHED_MOVEMENT_CHANGES_SQL)])
 def test_added_queries(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
@@ -125,3 +126,9 @@ def test_name_key_joins_spellings(spark):
     df = spark.createDataFrame([("LÍNEAS AÉREAS S.A.",), ("Líneas Aéreas SA",), ("OTHER",)], "aerolinea_nombre string")
     keys = [r.k for r in df.select(av.airline_name_key().alias("k")).collect()]
     assert keys[0] == keys[1] != keys[2]
+
+
+def test_hour_of_day(spark):
+    df = spark.createDataFrame([(t,) for t in ["7:05", "07:05", "23:59", "24:00", "7:5", "", None, "12:60"]],
+                               "horaUTC string")
+    assert [r.h for r in df.select(av.hour_of_day().alias("h")).collect()] == [7, 7, 23, None, None, None, None, None]

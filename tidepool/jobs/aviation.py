@@ -116,3 +116,7 @@ def airline_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def republished_movement_changes(spark: SparkSession, folder: str) -> DataFrame:
     return av.republished_movement_changes(*movement_extracts(spark, folder))
+
+
+def airport_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:
+    return av.airport_hourly_departures(flights(spark, folder))

@@ -335,6 +335,27 @@ def republished_movement_changes(first: DataFrame, second: DataFrame) -> DataFra
     return b.groupBy(month.alias("month"), status.alias("status")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+# A clock time: one- or two-digit hour, colon, two-digit minute.
+CLOCK_TIME = r"^([0-9]{1,2}):[0-5][0-9]$"
+
+
+def hour_of_day(column: str = "horaUTC") -> Column:
+    """Hour of a clock time as ``int`` (``7:05`` and ``07:05`` give 7); NULL for
+    text that is not a time of day (hour above 23, other shapes, NULL)."""
+    hour = F.regexp_extract(F.col(column), CLOCK_TIME, 1)
+    value = F.when(hour != "", hour.cast("int"))
+    return F.when(value <= 23, value)
+
+
+def airport_hourly_departures(flights: DataFrame) -> DataFrame:
+    """Departures and passengers per airport and UTC hour of day; times that
+    are not clock times form a NULL hour."""
+    return (departures(flights)
+            .groupBy("aeropuerto", hour_of_day().alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_departures"),
+                 F.sum("pasajeros").cast("long").alias("total_pasajeros")))
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw tables registered under their own names.
 
@@ -528,3 +549,13 @@ SELECT CAST(date_trunc('month', CASE WHEN regexp_matches(fecha, '^[0-9]{{2}}/[0-
   COUNT(*) AS n_rows
 FROM tagged WHERE movement GROUP BY 1, 2
 """
+
+AIRPORT_HOURLY_DEPARTURES_SQL = f"""{_WITH_FLIGHTS}
+SELECT aeropuerto,
+  CASE WHEN regexp_matches(horaUTC, '^([0-9]{{1,2}}):[0-5][0-9]$')
+        AND CAST(regexp_extract(horaUTC, '^([0-9]{{1,2}}):', 1) AS INTEGER) <= 23
+       THEN CAST(regexp_extract(horaUTC, '^([0-9]{{1,2}}):', 1) AS INTEGER) END AS hour,
+  COUNT(*) AS n_departures, CAST(SUM(pasajeros) AS BIGINT) AS total_pasajeros
+FROM clean_flights WHERE tipo_de_movimiento = 'Despegue'
+GROUP BY 1, 2
+"""
