@@ -141,3 +141,10 @@ def test_reports_run_on_the_loaded_table(spark, small):
     spark.sql(f"DROP TABLE {loads.MOVEMENT_TABLE}")  # as in a new session: only the files remain
     table = loads.read_loaded_table(spark, loads.MOVEMENT_TABLE)
     assert_same(av.top_airlines(table), av.TOP_AIRLINES_SQL, small, ordered=True)
+
+
+def test_streams_before_any_file_lands(spark, scratch):
+    landing = tempfile.mkdtemp(prefix="empty-landing-", dir=scratch)
+    base = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    assert movements.run_flight_stream(spark, landing, f"{base}/t1", f"{base}/c1").count() == 0
+    assert movements.run_daily_traffic_stream(spark, landing, f"{base}/t2", f"{base}/c2").count() == 0

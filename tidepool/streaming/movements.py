@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.plans import aviation as av
-from tidepool.sources.zones import publish_batch, read_current, text_schema
+from tidepool.sources.zones import list_names, publish_batch, read_current, text_schema
 
 
 def movement_file_stream(spark: SparkSession, landing: str, pattern: str = "movements_*.parquet",
@@ -57,6 +57,8 @@ def run_flight_stream(spark: SparkSession, landing: str, table: str, checkpoint:
              .trigger(availableNow=True)
              .start(table))
     query.awaitTermination(timeout_s)
+    if not list_names(spark, table):
+        return spark.createDataFrame([], av.FLIGHT_SCHEMA)
     return spark.read.schema(av.FLIGHT_SCHEMA).parquet(table)
 
 
