@@ -132,3 +132,48 @@ def test_hour_of_day(spark):
     df = spark.createDataFrame([(t,) for t in ["7:05", "07:05", "23:59", "24:00", "7:5", "", None, "12:60"]],
                                "horaUTC string")
     assert [r.h for r in df.select(av.hour_of_day().alias("h")).collect()] == [7, 7, 23, None, None, None, None, None]
+
+
+def _movements(spark, rows):
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in av.MOVEMENT_COLUMNS))
+
+
+def _move(fecha="10/01/2022", hora="10:00", tipo="Despegue", airport="AER", other="EZE",
+          airline="AIR", aircraft="M1", pax="1", grade="DEFINITIVO"):
+    return (fecha, hora, "Regular", "Domestico", tipo, airport, other, airline, aircraft, pax, grade)
+
+
+def test_padded_and_unpadded_counts_become_equal_rows(spark):
+    # Movements made up for the test.
+    out = av.clean_flights(_movements(spark, [_move(pax="7"), _move(pax="07")])).collect()
+    assert len(out) == 2 and out[0] == out[1] and out[0].pasajeros == 7
+
+
+def test_empty_elevation_and_distance(spark):
+    row = {c: "x" for c in av.AIRPORT_COLUMNS}
+    row.update({"elev": "", "distancia_ref": "", "local": "AAA"})
+    df = spark.createDataFrame([tuple(row[c] for c in av.AIRPORT_COLUMNS)],
+                               ", ".join(f"{c} string" for c in av.AIRPORT_COLUMNS))
+    r = av.clean_airports(df).first()
+    assert r.elev is None and r.distancia_ref == 0.0
+    assert dict(av.clean_airports(df).dtypes)["distancia_ref"] == "float"
+
+
+def test_tie_at_the_cut_goes_to_the_smaller_name(spark):
+    rows = [_move(airline=f"A{i:02d}", pax="5") for i in range(12)]
+    names = [r.aerolinea_nombre for r in av.top_airlines(av.clean_flights(_movements(spark, rows))).collect()]
+    assert names == [f"A{i:02d}" for i in range(10)]
+
+
+def test_board_sorts_time_as_text(spark):
+    rows = [_move(hora="9:00"), _move(hora="10:00")]
+    airports = spark.createDataFrame([], av.AIRPORT_SCHEMA)
+    board = av.departure_board(av.clean_flights(_movements(spark, rows)), airports).collect()
+    assert [r.horaUTC for r in board] == ["9:00", "10:00"]
+    assert all(r.ciudad_origen is None for r in board)
+
+
+def test_reports_over_no_matching_rows(spark):
+    flights = av.clean_flights(_movements(spark, [_move(tipo="Aterrizaje")]))
+    assert av.departures_in_period(flights).first().total_vuelos == 0
+    assert av.airline_passengers(flights).first().total_pasajeros is None
