@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same
-from tidepool.jobs import health as jobs
+from tidepool.jobs import arrays as array_jobs
+from tidepool.jobs import heart as heart_jobs
+from tidepool.jobs import loads as load_jobs
 from tidepool.plans import arrays, heart
 
 CASES = [
@@ -20,7 +22,7 @@ CASES = [
     ("embedding_matrices", arrays.EMBEDDING_MATRICES_SQL, False),
     ("embedding_matrix_flatten", arrays.EMBEDDING_MATRIX_FLATTEN_SQL, False),
     ("embedding_matrix_cells", arrays.EMBEDDING_MATRIX_CELLS_SQL, False),
-    ("raw_table_shapes", jobs.RAW_TABLE_SHAPES_SQL, False),
+    ("raw_table_shapes", load_jobs.RAW_TABLE_SHAPES_SQL, False),
 ]
 
 
@@ -28,12 +30,13 @@ CASES = [
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_reference_sql(spark, request, which, name, sql, ordered):
     folder = request.getfixturevalue(which)
-    assert_same(getattr(jobs, name)(spark, folder), sql, folder, ordered=ordered)
+    module = heart_jobs if name.startswith("heart") else load_jobs if name.startswith("raw") else array_jobs
+    assert_same(getattr(module, name)(spark, folder), sql, folder, ordered=ordered)
 
 
 def test_label_sums_against_brute_force(spark, odd):
     import numpy as np
-    rows = jobs.embeddings(spark, odd).collect()
+    rows = array_jobs.embeddings(spark, odd).collect()
     expected = {}
     for r in rows:
         e = r.embedding
@@ -41,7 +44,7 @@ def test_label_sums_against_brute_force(spark, odd):
             continue
         n, s = expected.get(r.label, (0, np.zeros(64)))
         expected[r.label] = (n + 1, s + np.array(e, dtype=np.float64))
-    got = {r.label: (r.n_vectors, np.array(r.sum_vec)) for r in jobs.embedding_label_sums(spark, odd).collect()}
+    got = {r.label: (r.n_vectors, np.array(r.sum_vec)) for r in array_jobs.embedding_label_sums(spark, odd).collect()}
     assert set(got) == set(expected)
     for label, (n, s) in expected.items():
         assert got[label][0] == n
@@ -50,8 +53,8 @@ def test_label_sums_against_brute_force(spark, odd):
 
 def test_flatten_undoes_reshape(spark, odd):
     from pyspark.sql import functions as F
-    emb = jobs.embeddings(spark, odd)
-    flat = jobs.embedding_matrix_flatten(spark, odd)
+    emb = array_jobs.embeddings(spark, odd)
+    flat = array_jobs.embedding_matrix_flatten(spark, odd)
     bad = (emb.join(flat, "vec_id").where(F.size("embedding") == 64)
               .where(~F.coalesce(F.col("flat") == F.col("embedding"), F.lit(False))))
     # NULL elements compare as NULL, so compare element-wise with a NULL-safe test.
@@ -62,7 +65,7 @@ def test_flatten_undoes_reshape(spark, odd):
 
 def test_disease_risk_held_out_quality(spark, small):
     folder = small.replace("sf0.001", "sf0.01")
-    pts = jobs.patients(spark, folder)
+    pts = heart_jobs.patients(spark, folder)
     scores = heart.disease_risk(pts)
     assert scores.count() == pts.count()
     assert scores.where("p_disease IS NULL OR p_disease < 0 OR p_disease > 1").count() == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidepool.jobs import aviation, characters, health, rental
+from tidepool.jobs import arrays, aviation, characters, heart, rental
 
 
 def _plan(df) -> str:
@@ -17,7 +17,7 @@ REPORTS = [
     (aviation, "unmatched_airport_codes"), (aviation, "repeated_movements"),
     (rental, "clean_rentals"), (rental, "states_fewest_rentals"),
     (characters, "character_status"), (characters, "character_frequencies"),
-    (health, "embedding_label_sums"), (health, "heart_gap_fill"),
+    (arrays, "embedding_label_sums"), (heart, "heart_gap_fill"),
 ]
 
 

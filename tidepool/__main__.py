@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tidepool.jobs import aviation, characters, health, loads, rental, streams
+from tidepool.jobs import arrays, aviation, characters, heart, loads, rental, streams
 
-MODULES = (aviation, rental, characters, health, loads, streams)
+MODULES = (aviation, rental, characters, heart, arrays, loads, streams)
 
 
 def available() -> dict:

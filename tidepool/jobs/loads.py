@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.operators.aggregate import shape
 from tidepool.plans import aviation as av
 from tidepool.plans import loads
 from tidepool.plans import rental as rt
-from tidepool.sources.tables import read_text_table, table_path
+from tidepool.sources.tables import read_table, read_text_table, table_path
 from tidepool.sources.zones import work_path
 
 
@@ -46,3 +49,17 @@ def airport_table_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Store the clean airport list as a comma-delimited table and read it back."""
     airports = av.clean_airports(read_text_table(spark, folder, "airport_details", av.AIRPORT_COLUMNS))
     return loads.delimited_round_trip(airports, "aviacion_civil.aeropuerto_detalles_csv", av.AIRPORT_SCHEMA)
+
+
+RAW_TABLES = ["movements_2021", "movements_2022", "airport_details", "rental_listings",
+              "state_georef", "characters", "heart_patients"]
+
+
+def raw_table_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts of every raw input table, a first check before the loads."""
+    return reduce(DataFrame.unionByName, [shape(read_table(spark, folder, t), t) for t in RAW_TABLES])
+
+
+RAW_TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS n_rows, "
+    f"CAST((SELECT COUNT(*) FROM (DESCRIBE {t})) AS INTEGER) AS n_columns FROM {t}" for t in RAW_TABLES)
