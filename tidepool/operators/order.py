@@ -78,8 +78,17 @@ def numbered_partitions(df: DataFrame, order_by: list[Column], name: str = "row_
     The input is checkpointed once, with a unique tie-breaker, so the range
     boundaries, the per-partition counts and the rows are all computed from
     the same fixed data: re-run tasks reproduce the same numbering."""
+    return _number_fixed(_fix(df), order_by, name, partitions)
+
+
+def _fix(df: DataFrame) -> DataFrame:
+    """``df`` with a unique tie-breaker, checkpointed to reliable storage."""
     shared_root(df.sparkSession)
-    fixed = df.withColumn("__tie", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return df.withColumn("__tie", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def _number_fixed(fixed: DataFrame, order_by: list[Column], name: str,
+                  partitions: int | None) -> tuple[DataFrame, DataFrame]:
     n = _partitions(fixed, partitions)
     keys = list(order_by) + [F.col("__tie").asc()]
     ranged = (fixed.repartitionByRange(n, *keys)
@@ -126,11 +135,11 @@ def slice_rows(df: DataFrame, order_by: list[Column], start: int, stop: int,
 def slice_at_share(df: DataFrame, order_by: list[Column], divisor: int, length: int = 1,
                    position: str = "position") -> DataFrame:
     """``length`` rows starting at position ``n // divisor`` (the middle for 2),
-    where n is the row count. The count comes from the numbering's small
-    per-partition table, so the input is evaluated only once."""
-    numbered, offsets = numbered_partitions(df, order_by, position)
-    total = offsets.agg(F.sum("__n")).first()[0] or 0
-    start = total // divisor
+    where n is the row count. The input is checkpointed first, so counting it
+    and numbering it evaluate it only once."""
+    fixed = _fix(df)
+    start = fixed.count() // divisor  # read back from the checkpoint, no shuffle
+    numbered, _ = _number_fixed(fixed, order_by, position, None)
     return numbered.where(F.col(position).between(start, start + length - 1))
 
 
