@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-data folder, and a
-comparison of Spark results with DuckDB reference SQL over the same tables."""
+comparison of Spark results with DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 

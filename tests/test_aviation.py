@@ -1,4 +1,4 @@
-"""Aviation cleaning and reports against DuckDB reference SQL, on the smallest
+"""Aviation cleaning and reports against DuckDB SQL, on the smallest
 scale and on the copy with NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql, ordered):
+def test_matches_duckdb_sql(spark, request, which, name, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_same(getattr(jobs, name)(spark, folder), sql, folder, ordered=ordered)
 

@@ -1,4 +1,4 @@
-"""Character exploration queries against DuckDB reference SQL."""
+"""Character exploration queries against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql, ordered):
+def test_matches_duckdb_sql(spark, request, which, name, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_same(getattr(jobs, name)(spark, folder), sql, folder, ordered=ordered)
 

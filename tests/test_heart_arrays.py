@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql, ordered):
+def test_matches_duckdb_sql(spark, request, which, name, sql, ordered):
     folder = request.getfixturevalue(which)
     module = heart_jobs if name.startswith("heart") else load_jobs if name.startswith("raw") else array_jobs
     assert_same(getattr(module, name)(spark, folder), sql, folder, ordered=ordered)

@@ -66,7 +66,7 @@ def label_sums(embeddings: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     return vector_sum(complete, "embedding", size, "label")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the raw tables (DuckDB lists are 1-based with inclusive slices).
 
 LINEITEM_VECTORS_SQL = """

@@ -356,7 +356,7 @@ def airport_hourly_departures(flights: DataFrame) -> DataFrame:
                  F.sum("pasajeros").cast("long").alias("total_pasajeros")))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the raw tables registered under their own names.
 
 _DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"

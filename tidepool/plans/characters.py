@@ -136,7 +136,7 @@ def labels(df: DataFrame) -> DataFrame:
     return df.select("name", concat_label("Personaje: ", F.col("name"), " lugar ", F.col("homeworld")).alias("label"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the raw tables registered under their own names.
 
 _DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"

@@ -131,7 +131,7 @@ def pairwise_auc(scores: DataFrame, heart: DataFrame) -> float:
     return float(stats.wins) / (stats.npos * stats.nneg)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the raw table registered under its own name.
 
 _DOUBLES = ("oldpeak", "num_vessels_flour", "thal")

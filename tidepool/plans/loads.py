@@ -122,7 +122,7 @@ def delimited_round_trip(df: DataFrame, name: str, schema: str, root: str | None
     return spark.table(name)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the raw tables registered under their own names.
 
 INGEST_MOVEMENT_FILES_SQL = (

@@ -94,7 +94,7 @@ def states_fewest_rentals(rentals: DataFrame, k: int = 5) -> DataFrame:
 def unmatched_rental_states(listings: DataFrame, states: DataFrame,
                             exclude_state: str = EXCLUDED_STATE) -> DataFrame:
     """State codes of kept listings missing from the state reference, with their
-    listing counts (counted per code before meeting the reference)."""
+    listing counts (counted per code before meeting the state table)."""
     counts = count_by(kept_listings(listings, exclude_state), "location_state", name="n_listings")
     counts = counts.withColumnRenamed("location_state", "state_name")
     return anti_lookup(counts, "state_name", states, "src_postal_state_abbreviation")
@@ -116,7 +116,7 @@ def rentals_by_make_year(rentals: DataFrame) -> DataFrame:
         F.avg("rate_daily").alias("avg_rate_daily"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the raw tables registered under their own names.
 
 _DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
