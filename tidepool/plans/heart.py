@@ -89,10 +89,14 @@ def _positive_probability(scored: DataFrame) -> DataFrame:
     return scored.select("patient_id", vector_to_array("__prob")[1].alias("p_disease"))
 
 
-def disease_risk(heart: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
+def disease_risk(heart: DataFrame, folds: int = 5, seed: int = 7, parallelism: int | None = None) -> DataFrame:
     """Probability of heart disease for every patient (``patient_id``,
     ``p_disease``). Labelled patients are scored out of fold; the featurised
-    table is checkpointed once and shared by every fit."""
+    table is checkpointed once and shared by every fit. The fold models are
+    independent, so up to ``parallelism`` of them (all by default) are fitted
+    at the same time, each as its own Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
     df, numeric = _features(heart)
     df = df.withColumn("__fold", F.pmod(F.xxhash64("patient_id", F.lit(seed)), F.lit(folds)))
     features = (_feature_pipeline(numeric).fit(df).transform(df)
@@ -100,11 +104,16 @@ def disease_risk(heart: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
                 .checkpoint(eager=True))
     labelled = features.where(F.col("__label").isNotNull())
     unlabelled = features.where(F.col("__label").isNull())
-    parts = []
-    for k in range(folds):
-        model = _classifier().fit(labelled.where(F.col("__fold") != k))
-        parts.append(_positive_probability(model.transform(labelled.where(F.col("__fold") == k))))
-    parts.append(_positive_probability(_classifier().fit(labelled).transform(unlabelled)))
+    # (training rows, rows to score) per model: one per fold, then all labelled for the unlabelled.
+    tasks = [(labelled.where(F.col("__fold") != k), labelled.where(F.col("__fold") == k)) for k in range(folds)]
+    tasks.append((labelled, unlabelled))
+
+    def fit_and_score(task):
+        train, score = task
+        return _positive_probability(_classifier().fit(train).transform(score))
+
+    with ThreadPoolExecutor(max_workers=parallelism or len(tasks)) as pool:
+        parts = list(pool.map(fit_and_score, tasks))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
