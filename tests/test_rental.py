@@ -49,3 +49,11 @@ def test_rating_rounding_and_filters(spark):
 def test_rentals_by_make_year(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(jobs.rentals_by_make_year(spark, folder), rt.RENTALS_BY_MAKE_YEAR_SQL, folder)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_state_listing_share(spark, request, which):
+    folder = request.getfixturevalue(which)
+    out = jobs.state_listing_share(spark, folder)
+    assert_same(out, rt.STATE_LISTING_SHARE_SQL, folder)
+    assert abs(sum(r.listing_share for r in out.collect()) - 1.0) < 1e-9

@@ -42,3 +42,7 @@ def rentals_by_state_fuel(spark: SparkSession, folder: str) -> DataFrame:
 
 def rentals_by_make_year(spark: SparkSession, folder: str) -> DataFrame:
     return rt.rentals_by_make_year(rentals(spark, folder))
+
+
+def state_listing_share(spark: SparkSession, folder: str) -> DataFrame:
+    return rt.state_listing_share(rentals(spark, folder))

@@ -116,6 +116,23 @@ def rentals_by_make_year(rentals: DataFrame) -> DataFrame:
         F.avg("rate_daily").alias("avg_rate_daily"))
 
 
+def state_listing_share(rentals: DataFrame, min_rating: int = 4) -> DataFrame:
+    """Per state (NULL for listings without a state match): listing rows and
+    their share of all clean listing rows, and listings rated at least
+    ``min_rating`` with their share of all such listings. Per-state counts are
+    one grouped aggregation; the two totals are a scalar subquery over it."""
+    well_rated = F.coalesce(F.col("rating") >= min_rating, F.lit(False))
+    per_state = rentals.groupBy("Name_State").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count_if(well_rated).alias("n_well_rated"))
+    totals = per_state.agg(F.sum("n_listings").alias("t"), F.sum("n_well_rated").alias("w"))
+    return per_state.select(
+        "Name_State", "n_listings",
+        F.try_divide(F.col("n_listings"), totals.select("t").scalar()).cast("double").alias("listing_share"),
+        "n_well_rated",
+        F.try_divide(F.col("n_well_rated"), totals.select("w").scalar()).cast("double").alias("well_rated_share"))
+
+
 # ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the raw tables registered under their own names.
 
@@ -177,3 +194,14 @@ RENTALS_BY_MAKE_YEAR_SQL = f"""{_WITH_RENTALS}
 SELECT make, year, COUNT(*) AS n_listings, avg(rating) AS avg_rating, avg(rate_daily) AS avg_rate_daily
 FROM clean_rentals GROUP BY make, year
 """
+
+STATE_LISTING_SHARE_SQL = f"""{_WITH_RENTALS},
+per_state AS (
+  SELECT Name_State, COUNT(*) AS n_listings, COUNT(*) FILTER (WHERE rating >= 4) AS n_well_rated
+  FROM clean_rentals GROUP BY Name_State)
+SELECT Name_State, n_listings, n_listings / (SELECT SUM(n_listings) FROM per_state) AS listing_share,
+       n_well_rated,
+       CASE WHEN (SELECT SUM(n_well_rated) FROM per_state) > 0
+            THEN n_well_rated / (SELECT SUM(n_well_rated) FROM per_state) END AS well_rated_share
+FROM per_state
+"""
