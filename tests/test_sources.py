@@ -62,3 +62,22 @@ def test_catalog_round_trip(spark, scratch, small):
 def test_text_table_casts_everything(spark, small):
     df = read_text_table(spark, small, "nation")
     assert set(dict(df.dtypes).values()) == {"string"}
+
+
+def test_snapshots_publish_in_order_and_hide_staging(spark, scratch):
+    from tidepool.sources.zones import current_snapshot, publish_batch, publish_snapshot, read_current
+    root = os.path.join(tempfile.mkdtemp(prefix="snap-", dir=scratch), "table")
+    assert read_current(spark, root) is None
+    publish_snapshot(spark.range(3), root)
+    second = publish_snapshot(spark.range(5), root)
+    assert current_snapshot(spark, root) == second
+    # A stopped write leaves a hidden staging folder that readers never pick.
+    spark.range(7).write.parquet(os.path.join(root, "_staging-stopped"))
+    assert read_current(spark, root).count() == 5
+    # A replayed micro-batch keeps the snapshot it already published.
+    batches = os.path.join(tempfile.mkdtemp(prefix="batch-", dir=scratch), "t")
+    first = publish_batch(spark.range(2), batches, 0)
+    assert publish_batch(spark.range(9), batches, 0) == first
+    assert read_current(spark, batches).count() == 2
+    publish_batch(spark.range(4), batches, 1)
+    assert read_current(spark, batches).count() == 4
