@@ -323,7 +323,8 @@ def republished_movement_changes(first: DataFrame, second: DataFrame) -> DataFra
     the first), ``re_graded`` (same passengers, other grade) or ``corrected``
     (other passengers); counted per month of the movement date. Every lookup
     is a join on distinct keys, so rows never pair up within a movement."""
-    a = first.select(*MOVEMENT_COLUMNS)
+    # One distinct over the first extract; the coarser key sets derive from it.
+    a = first.select(*MOVEMENT_COLUMNS).distinct()
     b = second.select(*MOVEMENT_COLUMNS).distinct()
     b = _null_safe_join(b, a, MOVEMENT_IDENTITY, "__movement")
     b = b.where("__movement")
