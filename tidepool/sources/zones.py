@@ -48,10 +48,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _child(spark: SparkSession, parent: str, name: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent.rstrip("/") + "/" + name)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder`` (empty if it is absent)."""
     fs, path = _fs(spark, folder)
@@ -60,12 +56,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(path))
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
+def _rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Publish ``source`` as ``target`` with one rename. An existing target is
+    left alone (a rename onto an existing folder would nest the source inside
+    it); returns False in that case."""
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
+    if fs.exists(dst):
+        return False
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {source} as {target}")
+    return True
 
 
 def _run_id() -> str:
@@ -162,8 +164,8 @@ def append_files(df_with_source: DataFrame, zone: str) -> list[str]:
     added = []
     prefix = FILE_PARTITION + "="
     for entry in list_names(spark, staging):
-        if entry.startswith(prefix):
-            _rename(spark, f"{staging}/{entry}", f"{zone.rstrip('/')}/{entry}")
+        # A file published meanwhile by another run keeps that run's copy.
+        if entry.startswith(prefix) and _rename(spark, f"{staging}/{entry}", f"{zone.rstrip('/')}/{entry}"):
             added.append(entry[len(prefix):])
     return added
 
@@ -192,5 +194,5 @@ def publish_batch(df: DataFrame, root: str, batch_id: int) -> str:
     staging = f"{root.rstrip('/')}/_staging-{_run_id()}"
     _write(df, staging, "parquet", None, None)
     target = f"{root.rstrip('/')}/{prefix}0-batch"
-    _rename(spark, staging, target)
+    _rename(spark, staging, target)  # a concurrent replay may have published it first
     return target
