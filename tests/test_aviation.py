@@ -115,6 +115,7 @@ def test_edge_rows(spark):
 @pytest.mark.parametrize("which", ["small", "odd"])
 @pytest.mark.parametrize("name,sql", [("airline_name_variants", av.AIRLINE_NAME_VARIANTS_SQL),
                                       ("airport_hourly_departures", av.AIRPORT_HOURLY_DEPARTURES_SQL),
+                                      ("province_departures", av.PROVINCE_DEPARTURES_SQL),
                                       ("republished_movement_changes", av.REPUBLISHED_MOVEMENT_CHANGES_SQL)])
 def test_added_queries(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)

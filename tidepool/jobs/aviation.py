@@ -120,3 +120,7 @@ def republished_movement_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:
     return av.airport_hourly_departures(flights(spark, folder))
+
+
+def province_departures(spark: SparkSession, folder: str) -> DataFrame:
+    return av.province_departures(flights(spark, folder), airports(spark, folder))

@@ -357,6 +357,22 @@ def airport_hourly_departures(flights: DataFrame) -> DataFrame:
                  F.sum("pasajeros").cast("long").alias("total_pasajeros")))
 
 
+def province_departures(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Departures and passengers per province of the departure airport and
+    calendar month. The province comes from the airport list as in every
+    lookup: a code missing from the list gives a NULL province, and a code
+    listed k times counts its departures k times. Departures are first summed
+    per airport and month, so only one row per airport and month meets the list."""
+    per_airport = (departures(flights)
+                   .groupBy("aeropuerto", F.trunc("fecha", "month").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("pasajeros").cast("long").alias("p")))
+    located = lookup_roles(per_airport, airports, "aeropuerto",
+                           {"airport": ("aeropuerto", {"provincia": "provincia"})})
+    return (located.groupBy("provincia", "month")
+                   .agg(F.sum("n").cast("long").alias("n_departures"),
+                        F.sum("p").cast("long").alias("total_pasajeros")))
+
+
 # ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the raw tables registered under their own names.
 
@@ -560,3 +576,11 @@ SELECT aeropuerto,
 FROM clean_flights WHERE tipo_de_movimiento = 'Despegue'
 GROUP BY 1, 2
 """
+
+PROVINCE_DEPARTURES_SQL = f"""{_WITH_BOTH}
+SELECT a.provincia, CAST(date_trunc('month', f.fecha) AS DATE) AS month,
+       COUNT(*) AS n_departures, CAST(SUM(f.pasajeros) AS BIGINT) AS total_pasajeros
+FROM clean_flights f LEFT JOIN clean_airports a ON f.aeropuerto = a.aeropuerto
+WHERE f.tipo_de_movimiento = 'Despegue'
+GROUP BY 1, 2
+"""
