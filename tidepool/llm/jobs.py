@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.llm import packing, phrase_index, quality_rules as rules, token_counts as counts, token_matrices as matrices
+from tidepool.llm import near_duplicates as near, packing, phrase_index, quality_rules as rules, token_counts as counts, token_matrices as matrices
 from tidepool.llm.tokens import default_tokenizer
 
 
@@ -38,3 +38,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in passages of ten words that a benchmark item has too."""
     index = phrase_index.build_index(_table(spark, folder, "documents"))
     return phrase_index.contamination(phrase_index.find_items(index, _table(spark, folder, "benchmark")))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, of which the first is kept."""
+    return near.near_duplicates(_table(spark, folder, "documents"))
