@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.llm import near_duplicates as near, packing, phrase_index, quality_rules as rules, token_counts as counts, token_matrices as matrices
+from tidepool.llm import near_duplicates as near, packing, phrase_index, quality_classifier as classifier, quality_rules as rules, token_counts as counts, token_matrices as matrices
 from tidepool.llm.tokens import default_tokenizer
 
 
@@ -43,3 +43,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to, of which the first is kept."""
     return near.near_duplicates(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is a good one, from its text."""
+    docs = _table(spark, folder, "documents")
+    return classifier.score_quality(docs, classifier.fit_classifier(docs, _table(spark, folder, "labels")))
