@@ -3,9 +3,9 @@ document, capture or packed piece."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidepool.llm import near_duplicates as near, packing, phrase_index, quality_classifier as classifier, quality_rules as rules, token_counts as counts, token_matrices as matrices
+from tidepool.llm import near_duplicates as near, packing, phrase_index, quality_classifier as classifier, quality_rules as rules, repeated_text, token_counts as counts, token_matrices as matrices
 from tidepool.llm.tokens import default_tokenizer
 
 
@@ -49,3 +49,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is a good one, from its text."""
     docs = _table(spark, folder, "documents")
     return classifier.score_quality(docs, classifier.fit_classifier(docs, _table(spark, folder, "labels")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    kept = repeated_text.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

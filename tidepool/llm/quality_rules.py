@@ -232,3 +232,13 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules) -> DataFrame:
     counts = ", ".join(f"{k} long" for k in _COUNTS)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {kind}, {counts}, base_failed boolean, anomaly double, kept boolean")
+
+
+def good_documents(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """The documents that pass, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            s = rule_statistics(block)
+            yield block.rows.filter(pa.array(~_base_failed(s) & (rules.excess(s) <= 0)))
+
+    return docs.mapInArrow(keep, docs.schema)
