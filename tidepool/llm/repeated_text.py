@@ -34,7 +34,8 @@ from tidepool.sources.zones import shared_root
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 32
-SHARD_BYTES = 24 << 20
+#: Compressed text of the corpus for each shard; the edges sent to it are of about the same size.
+SHARD_BYTES = 2 << 20
 #: An anchor with more different surroundings than this has its strings spread over all shards.
 CROWDED = 20_000
 
@@ -199,7 +200,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared_root(docs.sparkSession)
     blocks = _text_blocks_table(docs)
     text_bytes = blocks.agg(F.sum(F.length("data"))).first()[0] or 0
-    shards = max(1, round(text_bytes / SHARD_BYTES * 2))
+    shards = max(1, round(text_bytes / SHARD_BYTES))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
