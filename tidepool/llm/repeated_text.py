@@ -34,7 +34,7 @@ from tidepool.sources.zones import shared_root
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 32
-#: Compressed text of the corpus for each shard; the edges sent to it are of about the same size.
+#: Text for one suffix array, and compressed text of the corpus for one shard of hashes.
 SHARD_BYTES = 2 << 20
 #: An anchor with more different surroundings than this has its strings spread over all shards.
 CROWDED = 20_000
@@ -156,7 +156,7 @@ def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state[order] = np.where(~first, REPEATED, np.where(surroundings == 1, NOTHING, np.where(surroundings <= CROWDED, EDGE, CROWDED_EDGE)))
         ends = np.cumsum([0, *(len(r["anchor"]) // 8 for r in rows)]).tolist()
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array([r[c] for r in rows], pa.int64()) for c in ("block", "shard")), pa.array([state[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["block", "shard", "state"])
+            [*(pa.array([r[c] for r in rows], pa.int64()) for c in ("block", "shard")), pa.array([state[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()), pa.array([int((state[a:b] == EDGE).sum()) for a, b in zip(ends, ends[1:])])], ["block", "shard", "state", "edges"])
 
 
 def _judge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +170,7 @@ def _judge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.repeat(np.arange(len(count)), count)
             begin = np.cumsum(count + MATCH_BYTES - 1) - (count + MATCH_BYTES - 1)
             inner = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-            string = np.full(len(text), -1)
+            string = np.full(len(text), -1, np.int32)
             string[begin[owner] + inner] = np.arange(len(owner))
             suffixes = suffix_array(text, MATCH_BYTES)
             suffixes = suffixes[string[suffixes] >= 0]
@@ -213,7 +213,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             ], ["shard", "block", "anchor", "whole", "doc_id"])
 
     asked = blocks.mapInArrow(ask, "shard long, block long, anchor binary, whole binary, doc_id binary")
-    states = asked.repartition("shard").sortWithinPartitions("shard").mapInArrow(_judge_runs, "block long, shard long, state binary")
+    states = asked.repartition("shard").sortWithinPartitions("shard").mapInArrow(_judge_runs, "block long, shard long, state binary, edges long").checkpoint()
+    edges = states.agg(F.sum("edges")).first()[0] or 0
+    edge_shards = max(shards, -(-edges * 5 * MATCH_BYTES // (4 * SHARD_BYTES)))  # an edge is a quarter longer than a string
     known = states.groupBy("block").agg(F.collect_list(F.struct("shard", "state")).alias("states"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +237,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             count = np.concatenate([runs.count[edge], np.ones(len(single), np.int64)])
             doc_id = np.concatenate([runs.doc_id[edge], np.repeat(runs.doc_id[crowded], runs.count[crowded])])
             key = np.concatenate([runs.anchor[edge], span_hashes(runs.sums, single, single + MATCH_BYTES)])
-            for k, own in _by_shard((key % np.uint64(shards)).astype(np.int64), shards):
+            for k, own in _by_shard((key % np.uint64(edge_shards)).astype(np.int64), edge_shards):
                 length = count[own] + MATCH_BYTES - 1
                 text = block.data[np.repeat(start[own] - np.cumsum(length) + length, length) + np.arange(length.sum())]
                 out.append((k, number, start[own].tobytes(), count[own].tobytes(), doc_id[own].tobytes(), len(text), pa.compress(text.tobytes(), _CODEC, asbytes=True)))

@@ -33,15 +33,14 @@ def _refine(names: np.ndarray, rows: np.ndarray, key: np.ndarray) -> np.ndarray:
 
 def _sort_leftmost(s: np.ndarray, smaller: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
     """The leftmost S suffixes, which begin `at`, in order."""
-    code = np.zeros(len(s) + _CODES, np.int64)
-    code[: len(s)] = (s.astype(np.int64) << 1) | smaller
+    code = (s.astype(np.int16) << 1) | smaller
     length = np.append(np.diff(at) + 1, 1)
     names, open_, done = np.zeros(len(at), np.int64), np.arange(len(at)), 0
     longer = open_
     while len(longer) and done < depth:
         key, left = np.zeros(len(longer), np.int64), length[longer] - done
         for k in range(_CODES):
-            key = (key << 9) | code[np.minimum(at[longer] + done + k, len(s))] * (k < left)
+            key = (key << 9) | np.where(k < left, code[np.minimum(at[longer] + done + k, len(s) - 1)], 0)
         done += _CODES
         open_ = _refine(names, longer, key)
         longer = open_[length[open_] > done]
@@ -63,7 +62,7 @@ class _Buckets:
 
     def take(self, character: int) -> np.ndarray:
         parts = self.waiting[character]
-        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+        return np.concatenate(parts) if parts else np.zeros(0, np.int32)
 
     def induce(self, suffixes: np.ndarray, character: int) -> np.ndarray:
         """Queues the wanted suffixes one place before these, and returns those for the current bucket."""
@@ -86,10 +85,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     s = np.zeros(n + 1, np.uint16)
     s[:n] = text.astype(np.uint16) + 1  # and a least character to end with
     change = np.flatnonzero(s[1:] != s[:-1])
-    next_change = change[np.searchsorted(change, np.arange(n))]
-    smaller = np.append(s[next_change] < s[next_change + 1], True)
+    smaller = np.append(np.repeat(s[change] < s[change + 1], np.diff(change, prepend=-1)), True)
     leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    sorted_leftmost = _sort_leftmost(s, smaller, np.flatnonzero(leftmost), depth)
+    sorted_leftmost = _sort_leftmost(s, smaller, np.flatnonzero(leftmost).astype(np.int32), depth)
     seeds = np.split(sorted_leftmost, np.searchsorted(s[sorted_leftmost], np.arange(1, 257)))
 
     def fill(queue: _Buckets, character: int) -> np.ndarray:
