@@ -120,7 +120,7 @@ def test_ordering(spark):
     assert [r.row_index for r in numbered] == list(range(200))
     shallow = order.slice_rows(df, by, 10, 15).orderBy("position").collect()
     assert [r.id for r in shallow] == [r[0] for r in expected[10:15]]
-    deep = order.slice_rows(df.repartition(3), by, 150, order.SHALLOW_LIMIT + 5).orderBy("position").collect()
+    deep = order.slice_rows(df.repartition(3), by, 150, 10_005).orderBy("position").collect()
     assert [r.id for r in deep] == [r[0] for r in expected[150:]]
     assert order.row_at(df, by, 300).count() == 0
     assert order.row_at(df, by, 7, ["id"]).first().id == expected[7][0]

@@ -41,3 +41,17 @@ def test_running_sum_over_a_hot_group(spark):
     out = order.running_sum(df, "one", [F.col("v").asc()], "rs", ["k"], partitions=6)
     hot = sorted(r.rs for r in out.where("k = 'hot'").collect())
     assert hot == list(range(1, 1001))
+
+
+def test_numbers_and_sums_stay_exact_on_many_rows(spark):
+    # Enough rows for sampled range boundaries, a column outside the sort keys, no reused exchange.
+    n = 1_000_000
+    df = spark.range(n).select(F.xxhash64("id").alias("key"), F.col("id").alias("other"), F.lit(1).alias("one"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        numbered = order.with_row_index(df, [F.col("key").asc()])
+        assert numbered.agg(F.countDistinct("row_index"), F.min("row_index"), F.max("row_index")).first()[:] == (n, 0, n - 1)
+        sums = order.running_sum(df, "one", [F.col("key").asc()], "upto")
+        assert sums.agg(F.countDistinct("upto"), F.max("upto")).first()[:] == (n, n)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -14,11 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain signed decimal number: digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# It ends with \z because $ would also match before a final line break.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The leading sign and integer digits of a decimal number.
 INTEGER_PREFIX = r"^[+-]?[0-9]*"
 # Strict day-first date: two-digit day, two-digit month, four-digit year.
-DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +40,7 @@ def integer_part(c: Column | str) -> Column:
     """
     trimmed = F.trim(_col(c))
     digits = F.regexp_extract(trimmed, INTEGER_PREFIX, 0)
-    value = F.when(digits.rlike(r"^[+-]?$"), F.lit(0)).otherwise(digits.try_cast("int"))
+    value = F.when(digits.rlike(r"^[+-]?\z"), F.lit(0)).otherwise(digits.try_cast("int"))
     return F.when(trimmed.rlike(DECIMAL_TEXT), value)
 
 

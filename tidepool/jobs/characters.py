@@ -81,7 +81,7 @@ def colour_pairs_csv_export(spark: SparkSession, folder: str, target: str | None
     (inside the shared work folder unless ``target`` is given) and read them back."""
     path = target or work_path(spark, "exports", "colour_pairs", uuid.uuid4().hex)
     write_delimited(ch.colour_pairs(typed(spark, folder)), path)
-    return read_delimited(spark, path, sep=",", schema="hair_color string, skin_color string")
+    return read_delimited(spark, path, sep=",", schema="hair_color string, skin_color string", multi_line=True)
 
 
 def character_status(spark: SparkSession, folder: str) -> DataFrame:

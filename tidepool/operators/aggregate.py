@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.columns import quoted
+from tidepool.operators.missing import nan_to_null
 
 _NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
@@ -32,14 +33,17 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def column_means(df: DataFrame, cols: list[str] | None = None, prefix: str = "mean_") -> DataFrame:
-    """One row with the mean of each numeric column (non-numeric ones are skipped)."""
+    """One row with the mean of each numeric column (non-numeric ones are skipped);
+    NaN counts as missing."""
+    df = nan_to_null(df)
     chosen = [c for c in (cols or df.columns) if c in numeric_columns(df)]
     return df.agg(*[F.avg(quoted(c)).alias(prefix + c) for c in chosen])
 
 
 def column_maxima(df: DataFrame) -> DataFrame:
     """One row with the largest value of every column, text included (by code
-    point); names and types are kept."""
+    point); names and types are kept and NaN counts as missing."""
+    df = nan_to_null(df)
     return df.agg(*[F.max(quoted(c)).alias(c) for c in df.columns])
 
 

@@ -1,5 +1,5 @@
-"""Dimension lookups (left joins), broadcasting the dimension only when its size
-is checked to be small."""
+"""Dimension lookups (left joins). Spark broadcasts a dimension whose size is under
+its byte threshold, and shuffles and splits the join beyond that."""
 
 from __future__ import annotations
 
@@ -8,53 +8,32 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.columns import quoted
 
-# Largest dimension, in rows, that is copied to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 200_000
 
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The count is a cheap global aggregate over the dimension alone. Beyond the
-    bound the join stays a shuffle join, and adaptive execution can still
-    switch it to a broadcast or split skewed keys at run time."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def enrich(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-           broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Left equi-join keeping both keys: unmatched fact rows keep NULL dimension
     columns; a key listed k times in the dimension yields k rows."""
-    small = broadcast_if_small(dim, broadcast_max_rows)
-    return fact.join(small, quoted(fact_key) == small[f"`{dim_key}`"], "left")
+    return fact.join(dim, quoted(fact_key) == dim[f"`{dim_key}`"], "left")
 
 
 def lookup_roles(fact: DataFrame, dim: DataFrame, dim_key: str,
-                 roles: dict[str, tuple[str, dict[str, str]]],
-                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 roles: dict[str, tuple[str, dict[str, str]]]) -> DataFrame:
     """Join one dimension once per role (role-playing dimension).
 
     ``roles`` maps a role name to ``(fact_key, {dim_column: output_name})``; for
     each role the fact is left-joined to the projection of ``dim`` holding its
     key and the renamed columns. NULL keys never match; duplicate dimension keys
     multiply rows, independently for each role."""
-    n = dim.limit(broadcast_max_rows + 1).count()
     out = fact
     for role, (fact_key, columns) in roles.items():
         key = f"__{role}_key"
         side = dim.select(quoted(dim_key).alias(key),
                           *[quoted(src).alias(dst) for src, dst in columns.items()])
-        if n <= broadcast_max_rows:
-            side = F.broadcast(side)
         out = out.join(side, quoted(fact_key) == F.col(key), "left").drop(key)
     return out
 
 
-def anti_lookup(fact: DataFrame, fact_key: str | Column, dim: DataFrame, dim_key: str,
-                broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def anti_lookup(fact: DataFrame, fact_key: str | Column, dim: DataFrame, dim_key: str) -> DataFrame:
     """Fact rows whose key matches no dimension key (NULL keys are kept out)."""
     keys = dim.select(quoted(dim_key).alias("__dim_key")).where(F.col("__dim_key").isNotNull()).distinct()
-    keys = broadcast_if_small(keys, broadcast_max_rows)
     fk = quoted(fact_key) if isinstance(fact_key, str) else fact_key
     return fact.where(fk.isNotNull()).join(keys, fk == F.col("__dim_key"), "left_anti")

@@ -3,9 +3,8 @@
 Positions need a total order. Instead of a window over the whole table (which
 sends every row to one task), rows are range-partitioned on the sort keys,
 sorted within each partition, and numbered locally; a tiny table of per-partition
-counts gives each partition its starting offset. The input is checkpointed
-first, so the range boundaries, the counts and the rows all come from the same
-fixed data even if tasks are re-run.
+counts gives each partition its starting offset. The partitioned rows are
+checkpointed, so the counts and the rows agree even if tasks are re-run.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ from pyspark.sql import functions as F
 from tidepool.operators.columns import quoted
 from tidepool.sources.zones import shared_root
 
-# Slices ending before this position are served by a sort and a limit.
-SHALLOW_LIMIT = 10_000
-
 
 def sort_key(column: str | Column, ascending: bool = True) -> Column:
     """A sort key with missing values last in both directions."""
@@ -75,27 +71,18 @@ def numbered_partitions(df: DataFrame, order_by: list[Column], name: str = "row_
     """Rows numbered 0..n-1 in the given order, plus the small table of
     per-partition counts and offsets (``__pid``, ``__n``, ``__offset``).
 
-    The input is checkpointed once, with a unique tie-breaker, so the range
-    boundaries, the per-partition counts and the rows are all computed from
-    the same fixed data: re-run tasks reproduce the same numbering."""
-    return _number_fixed(_fix(df), order_by, name, partitions)
-
-
-def _fix(df: DataFrame) -> DataFrame:
-    """``df`` with a unique tie-breaker, checkpointed to reliable storage."""
+    Range boundaries are sampled anew each time they are needed, so the rows are
+    checkpointed after they have been partitioned, with their partition and their
+    place in it. Counts and rows are both read from that checkpoint and agree."""
     shared_root(df.sparkSession)
-    return df.withColumn("__tie", F.monotonically_increasing_id()).checkpoint(eager=True)
-
-
-def _number_fixed(fixed: DataFrame, order_by: list[Column], name: str,
-                  partitions: int | None) -> tuple[DataFrame, DataFrame]:
-    n = _partitions(fixed, partitions)
     keys = list(order_by) + [F.col("__tie").asc()]
-    ranged = (fixed.repartitionByRange(n, *keys)
-                   .sortWithinPartitions(*keys)
-                   .withColumn("__pid", F.spark_partition_id())
-                   .withColumn("__local", F.monotonically_increasing_id()
-                               - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    ranged = (df.withColumn("__tie", F.monotonically_increasing_id())
+                .repartitionByRange(_partitions(df, partitions), *keys)
+                .sortWithinPartitions(*keys)
+                .withColumn("__pid", F.spark_partition_id())
+                .withColumn("__local", F.monotonically_increasing_id()
+                            - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+                .checkpoint(eager=True))
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", "__n", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
@@ -118,28 +105,18 @@ def with_row_index(df: DataFrame, order_by: list[Column], name: str = "row_index
 def slice_rows(df: DataFrame, order_by: list[Column], start: int, stop: int,
                position: str | None = "position") -> DataFrame:
     """Rows at positions ``start`` to ``stop - 1`` of the total order, with their
-    position. Shallow slices use a sort and a limit; deep ones the row index."""
-    if stop <= start:
-        return df.withColumn(position or "position", F.lit(0).cast("long")).limit(0)
-    if stop <= SHALLOW_LIMIT:
-        w = Window.orderBy(*order_by)
-        top = df.orderBy(*order_by).limit(stop)
-        out = top.withColumn(position or "position", (F.row_number().over(w) - 1).cast("long"))
-        out = out.where(F.col(position or "position") >= start)
-    else:
-        out = with_row_index(df, order_by, position or "position")
-        out = out.where(F.col(position or "position").between(start, stop - 1))
+    position."""
+    out = with_row_index(df, order_by, position or "position")
+    out = out.where((F.col(position or "position") >= start) & (F.col(position or "position") < stop))
     return out if position else out.drop("position")
 
 
 def slice_at_share(df: DataFrame, order_by: list[Column], divisor: int, length: int = 1,
                    position: str = "position") -> DataFrame:
     """``length`` rows starting at position ``n // divisor`` (the middle for 2),
-    where n is the row count. The input is checkpointed first, so counting it
-    and numbering it evaluate it only once."""
-    fixed = _fix(df)
-    start = fixed.count() // divisor  # read back from the checkpoint, no shuffle
-    numbered, _ = _number_fixed(fixed, order_by, position, None)
+    where n is the row count, which comes with the numbering."""
+    numbered, offsets = numbered_partitions(df, order_by, position)
+    start = (offsets.agg(F.sum("__n")).first()[0] or 0) // divisor
     return numbered.where(F.col(position).between(start, start + length - 1))
 
 
@@ -160,11 +137,11 @@ def running_sum(df: DataFrame, value: str, order_by: list[Column], name: str,
     shared_root(df.sparkSession)
     groups = list(partition_by or [])
     keys = [sort_key(g) for g in groups] + list(order_by)
-    # Fixed input: the range boundaries and partition ids come out the same
-    # in every pass over it, so totals and rows agree.
-    fixed = df.checkpoint(eager=True)
-    ranged = (fixed.repartitionByRange(_partitions(fixed, partitions), *keys)
-                   .withColumn("__pid", F.spark_partition_id()))
+    # Range boundaries are sampled anew each time, so the partitioned rows are
+    # fixed: totals and rows are both read from this checkpoint and agree.
+    ranged = (df.repartitionByRange(_partitions(df, partitions), *keys)
+                .withColumn("__pid", F.spark_partition_id())
+                .checkpoint(eager=True))
     totals = ranged.groupBy("__pid", *groups).agg(F.sum(value).alias("__total"))
     before = (Window.partitionBy(*[quoted(g) for g in groups]).orderBy("__pid")
               .rowsBetween(Window.unboundedPreceding, -1))

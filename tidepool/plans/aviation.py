@@ -309,31 +309,30 @@ def airline_name_variants(flights: DataFrame) -> DataFrame:
 MOVEMENT_IDENTITY = [c for c in MOVEMENT_COLUMNS if c not in ("pasajeros", "calidad_dato")]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], flag: str) -> DataFrame:
-    keys = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols]).distinct().withColumn(flag, F.lit(True))
-    cond = [left[c].eqNullSafe(keys[f"__r_{c}"]) for c in cols]
-    joined = left.join(keys, cond, "left")
-    return joined.select(*left.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
-
-
 def republished_movement_changes(first: DataFrame, second: DataFrame) -> DataFrame:
     """How the second extract re-publishes movements of the first. Each distinct
     raw row of the second extract whose movement (all columns but grade and
     passengers) appears in the first is ``unchanged`` (the same raw row is in
     the first), ``re_graded`` (same passengers, other grade) or ``corrected``
-    (other passengers); counted per month of the movement date. Every lookup
-    is a join on distinct keys, so rows never pair up within a movement."""
-    # One distinct over the first extract; the coarser key sets derive from it.
-    a = first.select(*MOVEMENT_COLUMNS).distinct()
-    b = second.select(*MOVEMENT_COLUMNS).distinct()
-    b = _null_safe_join(b, a, MOVEMENT_IDENTITY, "__movement")
-    b = b.where("__movement")
-    b = _null_safe_join(b, a, MOVEMENT_IDENTITY + ["pasajeros"], "__same_pax")
-    b = _null_safe_join(b, a, MOVEMENT_COLUMNS, "__same_row")
-    status = (F.when(F.col("__same_row"), "unchanged")
-               .when(F.col("__same_pax"), "re_graded").otherwise("corrected"))
-    month = F.trunc(parse_day_first_date("fecha"), "month")
-    return b.groupBy(month.alias("month"), status.alias("status")).agg(F.count(F.lit(1)).alias("n_rows"))
+    (other passengers); counted per month of the movement date. Both extracts
+    are partitioned by movement once and counted row by row, then by passengers,
+    then by movement; NULL equals NULL throughout."""
+    stacked = first.select(*MOVEMENT_COLUMNS, F.lit(1).alias("in_first"), F.lit(0).alias("in_second")).unionAll(
+        second.select(*MOVEMENT_COLUMNS, F.lit(0), F.lit(1)))
+    distinct = stacked.groupBy(*MOVEMENT_COLUMNS).agg(F.max("in_first").alias("in_first"), F.max("in_second").alias("in_second"))
+    by_passengers = distinct.groupBy(*MOVEMENT_IDENTITY, "pasajeros").agg(
+        F.max("in_first").alias("in_first"), F.sum("in_second").alias("rows"),
+        F.sum(F.col("in_first") * F.col("in_second")).alias("unchanged"))
+    known = F.col("in_first") == 1
+    by_movement = by_passengers.groupBy(*MOVEMENT_IDENTITY).agg(
+        F.max("in_first").alias("in_first"), F.sum("unchanged").alias("unchanged"),
+        F.sum(F.when(known, F.col("rows") - F.col("unchanged")).otherwise(0)).alias("re_graded"),
+        F.sum(F.when(known, 0).otherwise(F.col("rows"))).alias("corrected")).where(known)
+    statuses = ("unchanged", "re_graded", "corrected")
+    per_month = by_movement.groupBy(F.trunc(parse_day_first_date("fecha"), "month").alias("month")).agg(
+        *[F.sum(s).alias(s) for s in statuses])
+    each = F.inline(F.array(*[F.struct(F.lit(s).alias("status"), F.col(s).alias("n_rows")) for s in statuses]))
+    return per_month.select("month", each).where(F.col("n_rows") > 0)
 
 
 # A clock time: one- or two-digit hour, colon, two-digit minute.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidepool.plans import aviation as av
 from tidepool.plans import rental as rt
 from tidepool.sources.catalog import create_table, point_table_at
-from tidepool.sources.delimited import TABLE_CSV_OPTIONS, read_delimited
+from tidepool.sources.delimited import TABLE_CSV_OPTIONS, escape_lines, read_delimited, unescape_lines
 from tidepool.sources.tables import require_columns
 from tidepool.sources.zones import (
     append_files, current_snapshot, loaded_files, publish_snapshot, read_appended_zone, read_zone_snapshot,
@@ -88,7 +88,7 @@ def ingest_replace(spark: SparkSession, files: list[str], zone: str, columns: li
     as text plus ``source_file``. The zone switches to the new content in one
     step; rows of files no longer landed disappear."""
     text = read_landed(spark, files, columns, fmt, sep)
-    tagged = tag_source_file(text)
+    tagged = tag_source_file(text, files)
     replace_zone(tagged, zone)
     return read_zone_snapshot(spark, zone, columns)
 
@@ -102,7 +102,7 @@ def ingest_append(spark: SparkSession, files: list[str], zone: str, columns: lis
     done = loaded_files(spark, zone)
     fresh = list({_stem(f): f for f in reversed(files) if _stem(f) not in done}.values())
     if fresh:
-        append_files(tag_source_file(read_landed(spark, fresh, columns, fmt, sep)), zone)
+        append_files(tag_source_file(read_landed(spark, fresh, columns, fmt, sep), fresh), zone)
     return read_appended_zone(spark, zone, columns)
 
 
@@ -113,13 +113,16 @@ def _stem(path: str) -> str:
 
 def delimited_round_trip(df: DataFrame, name: str, schema: str, root: str | None = None) -> DataFrame:
     """Store ``df`` as a comma-delimited text table (a fresh location per run)
-    and read the table back with the same schema."""
+    and read the table back with the same schema. Backslashes and line breaks in
+    text are written as a backslash and ``b``, ``r`` or ``n``, so that each row is
+    one line and no text reads as the NULL marker."""
     spark = df.sparkSession
     location = f"{root or work_path(spark, 'delimited')}/{name.replace('.', '/')}/{uuid.uuid4().hex}"
     create_table(spark, name, schema, fmt="csv", location=location, options=TABLE_CSV_OPTIONS, replace=True)
-    df.write.insertInto(name, overwrite=True)
+    text = [c for c, kind in df.dtypes if kind == "string"]
+    df.withColumns({c: escape_lines(F.col(f"`{c}`")) for c in text}).write.insertInto(name, overwrite=True)
     spark.sql(f"REFRESH TABLE {name}")
-    return spark.table(name)
+    return spark.table(name).withColumns({c: unescape_lines(F.col(f"`{c}`")) for c in text})
 
 
 # ------------------------------------------------------------------ DuckDB SQL

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Options under which comma-delimited text round-trips exactly: values holding
 # commas or quotes are quoted (quotes doubled), leading and trailing spaces are
@@ -19,14 +20,33 @@ TABLE_CSV_OPTIONS = {
 }
 
 
+# How characters that would break a line or read as a marker are written.
+_ESCAPES = (("\\", "\\b"), ("\r", "\\r"), ("\n", "\\n"))
+
+
+def escape_lines(text: Column) -> Column:
+    """Text on one line and without bare backslashes, for delimited tables."""
+    for plain, written in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def unescape_lines(text: Column) -> Column:
+    """The inverse of :func:`escape_lines`."""
+    for plain, written in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(written), F.lit(plain))
+    return text
+
+
 def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ",",
                    infer: bool = False, null_value: str | None = None,
-                   schema=None) -> DataFrame:
+                   schema=None, multi_line: bool = False) -> DataFrame:
     """Read delimited files with a header line. Without ``infer`` every column is
     text; with it Spark infers numeric columns. ``null_value`` names the text
-    that stands for a missing value (for example ``NA``)."""
+    that stands for a missing value (for example ``NA``). ``multi_line`` reads
+    quoted values that hold line breaks; such files can't be split among tasks."""
     reader = (spark.read.option("header", "true").option("sep", sep)
-              .option("quote", '"').option("escape", '"'))
+              .option("quote", '"').option("escape", '"').option("multiLine", multi_line))
     if infer:
         reader = reader.option("inferSchema", "true")
     if null_value is not None:

@@ -2,8 +2,8 @@
 that grow one landed file at a time.
 
 Everything is written where the cluster keeps shared state: the folder named by
-``spark.checkpoint.dir`` (or, when a session has none, the catalog's warehouse
-folder). Writes always go to a fresh hidden staging folder first (names starting
+``spark.checkpoint.dir`` (or, when a session has none, the context's checkpoint
+folder or the catalog's warehouse folder). Writes always go to a fresh hidden staging folder first (names starting
 with ``_`` are invisible to Spark readers) and become visible through a single
 directory rename, which is atomic on HDFS-compatible and local file systems. A
 reader therefore sees a table's old content or its new content, never a partial
@@ -13,7 +13,9 @@ write, and a run that stops part-way leaves only an invisible staging folder.
 from __future__ import annotations
 
 import time
+import re
 import uuid
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +27,19 @@ FILE_PARTITION = "source_file"
 
 def shared_root(spark: SparkSession) -> str:
     """Folder for shared job state: ``spark.checkpoint.dir`` when the session sets
-    it, else a folder inside the warehouse. Also makes sure the context has a
-    checkpoint folder for ``DataFrame.checkpoint``."""
+    it, else the folder given to ``setCheckpointDir``, else one inside the
+    warehouse. A warehouse on a machine's own disk will do only while Spark runs
+    in one process; on a cluster it raises an error. Also makes sure the context
+    has a checkpoint folder for ``DataFrame.checkpoint``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.getCheckpointDir():
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        one_process = spark.sparkContext.master.split("[")[0] == "local"
+        if not one_process and urlsplit(warehouse).scheme in ("", "file"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = warehouse.rstrip("/") + "/_tidepool"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
@@ -121,14 +130,13 @@ def read_current(spark: SparkSession, root: str, schema: StructType | str | None
 
 # ---------------------------------------------------------------- raw zones
 
-def file_stem(column: str = "_metadata.file_name"):
-    """The landed file's name without its extension."""
-    return F.regexp_extract(F.col(column), r"^(.*?)(\.[^.]*)?$", 1)
-
-
-def tag_source_file(df: DataFrame) -> DataFrame:
-    """Add ``source_file``: the name (without extension) of the file each row was read from."""
-    return df.withColumn(FILE_PARTITION, file_stem())
+def tag_source_file(df: DataFrame, landed: list[str]) -> DataFrame:
+    """Add ``source_file``: the name, without extension, of the landed file or folder of
+    part files each row was read from."""
+    folders = sorted({quote(f.rstrip("/").rsplit("/", 2)[-2]) if "/" in f.rstrip("/") else "" for f in landed})
+    inside = f"(?:{'|'.join(map(re.escape, folders))})"
+    name = F.regexp_extract(F.col("_metadata.file_path"), rf"^.*/{inside}/([^/]+)(?:/.*)?$", 1)
+    return df.withColumn(FILE_PARTITION, F.regexp_extract(F.url_decode(name), r"^(.*?)(\.[^.]*)?$", 1))
 
 
 def replace_zone(df_with_source: DataFrame, zone: str) -> str:

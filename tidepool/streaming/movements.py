@@ -1,7 +1,7 @@
 """Continuous cleaning of movement extracts and a continuously maintained daily
 departure table.
 
-Extract files are read as a file stream, one file per micro-batch. A raw row is
+Extracts are read as a file stream. Each is a file or a folder of part files. A raw row is
 counted once however many files repeat it: rows are de-duplicated on all raw
 columns with state kept in the checkpoint, and since rows for any date can
 arrive at any time there is no watermark bounding that state; it holds a
@@ -22,13 +22,13 @@ from tidepool.sources.zones import list_names, publish_batch, read_current, text
 
 def movement_file_stream(spark: SparkSession, landing: str, pattern: str = "movements_*.parquet",
                          files_per_batch: int | None = None) -> DataFrame:
-    """Stream of raw movement rows from Parquet extract files landing in
-    ``landing``; each micro-batch takes the files landed since the last one
+    """Stream of raw movement rows from the Parquet extracts, files or folders of
+    part files, whose names in ``landing`` fit ``pattern``; each micro-batch takes the files landed since the last one
     (at most ``files_per_batch`` when given)."""
-    reader = spark.readStream.schema(text_schema(av.MOVEMENT_COLUMNS)).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(text_schema(av.MOVEMENT_COLUMNS))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return reader.parquet(f"{landing.rstrip('/')}/{pattern}")
 
 
 def row_digest(columns: list[str]):
