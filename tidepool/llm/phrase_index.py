@@ -27,7 +27,7 @@ from tidepool.sources.zones import shared_root
 WINDOW_WORDS = 10
 #: Words of the phrases that are sent to all tasks at once; longer lists are searched in turns.
 QUERY_WORDS = 4 << 20
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 
 _ARRAYS = ("first_word", "words", "first_posting", "postings")
 

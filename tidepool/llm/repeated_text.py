@@ -34,10 +34,11 @@ from tidepool.sources.zones import shared_root
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 32
-#: Text for one suffix array, and compressed text of the corpus for one shard of hashes.
+#: Compressed text of the corpus for one shard of hashes, and text for one suffix array.
 SHARD_BYTES = 2 << 20
+EDGE_BYTES = 1 << 20
 #: An anchor with more different surroundings than this has its strings spread over all shards.
-CROWDED = 20_000
+CROWDED = 4_000
 
 NOTHING, REPEATED, EDGE, CROWDED_EDGE = range(4)
 _CODEC = "zstd"
@@ -155,8 +156,9 @@ def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = np.empty(len(order), np.uint8)
         state[order] = np.where(~first, REPEATED, np.where(surroundings == 1, NOTHING, np.where(surroundings <= CROWDED, EDGE, CROWDED_EDGE)))
         ends = np.cumsum([0, *(len(r["anchor"]) // 8 for r in rows)]).tolist()
+        weight = np.array([0, 0, 1, (MATCH_BYTES - ANCHOR_BYTES) // 2])  # strings of a crowded run go one by one
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array([r[c] for r in rows], pa.int64()) for c in ("block", "shard")), pa.array([state[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()), pa.array([int((state[a:b] == EDGE).sum()) for a, b in zip(ends, ends[1:])])], ["block", "shard", "state", "edges"])
+            [*(pa.array([r[c] for r in rows], pa.int64()) for c in ("block", "shard")), pa.array([state[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()), pa.array([int(weight[state[a:b]].sum()) for a, b in zip(ends, ends[1:])])], ["block", "shard", "state", "edges"])
 
 
 def _judge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +217,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     asked = blocks.mapInArrow(ask, "shard long, block long, anchor binary, whole binary, doc_id binary")
     states = asked.repartition("shard").sortWithinPartitions("shard").mapInArrow(_judge_runs, "block long, shard long, state binary, edges long").checkpoint()
     edges = states.agg(F.sum("edges")).first()[0] or 0
-    edge_shards = max(shards, -(-edges * 5 * MATCH_BYTES // (4 * SHARD_BYTES)))  # an edge is a quarter longer than a string
+    edge_shards = max(1, -(-edges * 5 * MATCH_BYTES // (4 * EDGE_BYTES)))  # an edge is a quarter longer than a string
     known = states.groupBy("block").agg(F.collect_list(F.struct("shard", "state")).alias("states"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _UPPER = np.arange(0x41, 0x5B)
