@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tidepool.llm.components import connected_components
 from tidepool.llm.sketches import fast_sketches
-from tidepool.llm.text_blocks import NOT_SPACE, TextBlock, mix, sequence_hash, span_hashes, text_blocks, window_hashes
+from tidepool.llm.text_blocks import NOT_SPACE, TextBlock, give_back_memory, mix, sequence_hash, span_hashes, text_blocks, window_hashes
 from tidepool.llm.tokens import column_type
 from tidepool.sources.zones import shared_root
 
@@ -98,6 +98,7 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held = table.slice(starts[-1]).combine_chunks() if starts else held
     if held is not None and held.num_rows:
         yield held
+    give_back_memory()
 
 
 def _spanning_links(ids: pa.ChunkedArray, similar: np.ndarray) -> pa.RecordBatch:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tidepool.llm.suffix_arrays import equal_to_previous, suffix_array
-from tidepool.llm.text_blocks import TextBlock, span_hashes, text_blocks
+from tidepool.llm.text_blocks import TextBlock, give_back_memory, span_hashes, text_blocks
 from tidepool.sources.zones import shared_root
 
 MATCH_BYTES = 100
@@ -125,6 +125,7 @@ def _by_shard(shard: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(k, 1) for k in range(batch.num_rows))
+    give_back_memory()
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -138,6 +139,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
             held.append(row)
     if held:
         yield held
+    give_back_memory()
 
 
 def _joined(rows: list[dict], name: str, kind) -> np.ndarray:

@@ -7,6 +7,7 @@ task depends on the block size and the longest text, not on the number of rows.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -122,6 +123,15 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system. Spark keeps Python workers for later tasks, and they would
+    otherwise hold on to the most that any task has used."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cuts Arrow batches into blocks of whole documents."""
     for batch in batches:
@@ -133,3 +143,4 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", block_b
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + block_bytes, "right")) - 1)
             yield TextBlock(batch.slice(start, stop - start), data[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start])
             start = stop
+    give_back_memory()
