@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidepool.jobs import arrays, aviation, characters, heart, rental
 
 
@@ -44,5 +46,9 @@ def test_rental_scan_prunes_polygons(spark, small):
 
 
 def test_numbering_is_range_partitioned(spark, small):
-    plan = _plan(aviation.numbered_movements(spark, small))
-    assert "rangepartitioning" in plan.lower()
+    # The rows are partitioned before their checkpoint, so look at where they ended up.
+    numbered = aviation.numbered_movements(spark, small)
+    parts = (numbered.groupBy(F.spark_partition_id().alias("part"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min("row_index").alias("low"), F.max("row_index").alias("high")).collect())
+    assert len(parts) > 1
+    assert all(p.high - p.low + 1 == p.n for p in parts)  # each task has one unbroken range
