@@ -132,7 +132,7 @@ def _similar_sketches(table: pa.Table) -> np.ndarray:
     return np.stack([np.count_nonzero(codes == row, axis=1) >= least for row in codes])
 
 
-def _similar_sets(table: pa.Table, columns: int = 1 << 13) -> np.ndarray:
+def _similar_sets(table: pa.Table, columns: int = 1 << 11) -> np.ndarray:
     """Which pairs have enough shingles in common, counted in full."""
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
     size = np.array(list(map(len, sets)))

@@ -19,8 +19,8 @@ import pyarrow as pa
 
 from tidepool.llm.text_blocks import TextBlock, span_hashes
 
-CACHE_SLOTS = 1 << 20
-STORED_IDS = 8 << 20
+CACHE_SLOTS = 1 << 18
+STORED_IDS = 2 << 20
 
 # A letter, for the ASCII and Latin-1 letters whose class is certain in UTF-8 bytes.
 _LETTERS = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
