@@ -124,6 +124,12 @@ def test_ordering(spark):
     assert [r.id for r in deep] == [r[0] for r in expected[150:]]
     assert order.row_at(df, by, 300).count() == 0
     assert order.row_at(df, by, 7, ["id"]).first().id == expected[7][0]
+    for start, stop in ((0, 3), (30, 75), (150, 10_005), (199, 200), (300, 310)):
+        part = order.slice_within(df, "v", by, lambda n: (F.lit(start), F.lit(stop))).orderBy("position").collect()
+        assert [(r.position, r.id) for r in part] == [(i, r[0]) for i, r in enumerate(expected)][start:stop]
+    middle = order.slice_within(df, "v", by, lambda n: (F.floor(n / 2), F.floor(n / 2) + 1))
+    assert [r.position for r in middle.collect()] == [100]
+    assert order.slice_within(df.limit(0), "v", by, lambda n: (F.lit(0), n)).count() == 0
     assert [r.id for r in order.head(df, by, 3).collect()] == [r[0] for r in expected[:3]]
     assert [r.id for r in order.tail(df, ["v", "id"], 3).collect()] == [r[0] for r in expected[-3:]]
     top = order.top_k(df.where("v IS NOT NULL"), "v", 3, ["id"]).collect()

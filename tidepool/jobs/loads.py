@@ -30,6 +30,23 @@ def rental_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.rental_load(spark, listings, states)
 
 
+def aviation_load_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """The aviation load from the extracts as published: ``;``-separated files named
+    ``<table>.csv`` with their original headers."""
+    movements = [loads.read_extract(spark, f"{folder}/{f}.csv", av.MOVEMENT_COLUMNS) for f in loads.MOVEMENT_FILES]
+    airports = loads.read_extract(spark, f"{folder}/airport_details.csv", av.AIRPORT_COLUMNS)
+    return loads.aviation_load(spark, movements, airports)
+
+
+def rental_load_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """The rental load from delimited files with their original headers: listings
+    separated by ``,`` and the state reference by ``;``. Of a state header only the
+    last two words count, as its first names the publisher."""
+    listings = loads.read_extract(spark, f"{folder}/rental_listings.csv", rt.LISTING_COLUMNS, sep=",")
+    states = loads.read_extract(spark, f"{folder}/state_georef.csv", rt.STATE_COLUMNS, words=2)
+    return loads.rental_load(spark, listings, states)
+
+
 def ingest_movement_files(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the movement raw zone of this landing folder with both extracts."""
     zone = work_path(spark, "raw", "movements_replaced", loads.landing_key(folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +63,16 @@ def normalize_names(df: DataFrame, chars: str = ". ") -> DataFrame:
     return rename_with(df, fix)
 
 
+def plain_name(name: str) -> str:
+    """A file header as a lower-case name of letters, digits and underscores.
+    Accents, notes in parentheses and punctuation go, and a capital inside a word
+    begins a new one: ``fuelType`` becomes ``fuel_type``."""
+    text = unicodedata.normalize("NFKD", re.sub(r"\([^)]*\)", " ", name))
+    text = "".join(c for c in text if not unicodedata.combining(c))
+    text = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", text)
+    return re.sub(r"[^a-z0-9]+", "_", text.lower()).strip("_")
+
+
 def shorten_names(df: DataFrame, n: int, cols: list[str] | None = None) -> DataFrame:
     """Keep only the last ``n`` ``_``-separated tokens of the chosen names."""
     chosen = set(df.columns if cols is None else cols)

@@ -9,6 +9,8 @@ checkpointed, so the counts and the rows agree even if tasks are re-run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,13 +113,29 @@ def slice_rows(df: DataFrame, order_by: list[Column], start: int, stop: int,
     return out if position else out.drop("position")
 
 
-def slice_at_share(df: DataFrame, order_by: list[Column], divisor: int, length: int = 1,
-                   position: str = "position") -> DataFrame:
-    """``length`` rows starting at position ``n // divisor`` (the middle for 2),
-    where n is the row count, which comes with the numbering."""
-    numbered, offsets = numbered_partitions(df, order_by, position)
-    start = (offsets.agg(F.sum("__n")).first()[0] or 0) // divisor
-    return numbered.where(F.col(position).between(start, start + length - 1))
+def slice_within(df: DataFrame, lead: str, order_by: list[Column],
+                 bounds: Callable[[Column], tuple[Column, Column]], position: str = "position") -> DataFrame:
+    """Rows at positions ``start`` to ``stop - 1`` of the total order, without
+    numbering the whole table. ``bounds`` returns both, given the number of rows.
+
+    ``lead`` is the column the order begins with, ascending and missing last. It
+    must have few distinct values, as dates do: the rows counted for each tell
+    which values hold the positions, and only rows with these are sorted."""
+    key = F.col("__lead")
+    counts = df.groupBy(quoted(lead).alias("__lead")).agg(F.count(F.lit(1)).alias("__n"))
+    upto = Window.orderBy(key.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start, stop = bounds(F.sum("__n").over(Window.partitionBy()))
+    placed = counts.select("__lead", (F.sum("__n").over(upto) - F.col("__n")).alias("__before"), "__n",
+                           start.cast("long").alias("__start"), stop.cast("long").alias("__stop"))
+    held = placed.where((F.col("__before") + F.col("__n") > F.col("__start")) & (F.col("__before") < F.col("__stop")))
+    found = held.agg(F.min("__before").alias("before"), F.min("__start").alias("start"), F.min("__stop").alias("stop"),
+                     F.min(key).alias("low"), F.max(key).alias("high"), F.max(key.isNull()).alias("missing")).first()
+    if found["before"] is None:
+        return df.where(F.lit(False)).withColumn(position, F.lit(0).cast("long"))
+    near = quoted(lead).between(F.lit(found["low"]), F.lit(found["high"]))
+    rows = df.where(near | quoted(lead).isNull() if found["missing"] else near)
+    numbered = with_row_index(rows, order_by, position).withColumn(position, F.col(position) + found["before"])
+    return numbered.where((F.col(position) >= found["start"]) & (F.col(position) < found["stop"]))
 
 
 def row_at(df: DataFrame, order_by: list[Column], i: int, cols: list[str] | None = None,

@@ -21,7 +21,7 @@ from tidepool.operators.columns import drop_columns, rename
 from tidepool.operators.filters import between_dates, exclude, keep, keep_any
 from tidepool.operators.joins import anti_lookup, lookup_roles
 from tidepool.operators.missing import fill_zero
-from tidepool.operators.order import row_at, slice_at_share, slice_rows, sort_key, top_k, with_row_index
+from tidepool.operators.order import slice_within, sort_key, top_k, with_row_index
 from tidepool.operators.profile import distinct_counts
 from tidepool.operators.sets import combine
 
@@ -251,19 +251,19 @@ def numbered_movements(flights: DataFrame) -> DataFrame:
 
 def movement_slice(flights: DataFrame, start: int | None = None, stop: int | None = None) -> DataFrame:
     """Movements at positions ``[start, stop)``; by default ten rows from the middle."""
-    if start is None and stop is None:
-        return slice_at_share(flights, position_order(), 2, 10)
-    if start is None:
-        start = flights.count() // 2
-    return slice_rows(flights, position_order(), start, start + 10 if stop is None else stop, "position")
+    def bounds(n: Column) -> tuple[Column, Column]:
+        first = F.floor(n / 2) if start is None else F.lit(start)
+        return first, first + 10 if stop is None else F.lit(stop)
+    return slice_within(flights, POSITION_ORDER[0], position_order(), bounds)
 
 
 def movement_at_position(flights: DataFrame, i: int | None = None, cell: str | None = None) -> DataFrame:
     """The movement at position ``i`` (default a third of the way in), or one of its cells."""
-    if i is None:
-        row = slice_at_share(flights, position_order(), 3, 1)
-        return row.select(cell) if cell else row
-    return row_at(flights, position_order(), i, [cell] if cell else None)
+    def bounds(n: Column) -> tuple[Column, Column]:
+        at = F.floor(n / 3) if i is None else F.lit(i)
+        return at, at + 1
+    row = slice_within(flights, POSITION_ORDER[0], position_order(), bounds)
+    return row.select(cell) if cell else row
 
 
 def movement_distinct_counts_approx(stacked: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.columns import plain_name, rename, rename_with, shorten_names
 from tidepool.plans import aviation as av
 from tidepool.plans import rental as rt
 from tidepool.sources.catalog import create_table, point_table_at
@@ -72,6 +73,20 @@ def rental_load(spark: SparkSession, listings: DataFrame, states: DataFrame,
     return load_table(rt.clean_rentals(listings, states), RENTAL_TABLE, root)
 
 
+def read_extract(spark: SparkSession, path: str, columns: list[str], sep: str = ";",
+                 words: int | None = None) -> DataFrame:
+    """A delimited extract as published, with its headers turned into ``columns``:
+    ``Hora UTC`` is ``hora_utc`` and ``location.city`` is ``location_city``. With
+    ``words``, only that many last words of a header count, for publishers that
+    change its beginning. Fails when a header is missing."""
+    raw = rename_with(read_delimited(spark, path, sep=sep), plain_name)
+    if words:
+        wanted = {"_".join(c.split("_")[-words:]): c for c in columns}
+        raw = shorten_names(raw, words)
+        raw = rename(raw, {c: wanted[c] for c in raw.columns if c in wanted})
+    return require_columns(raw, columns, path).select(*columns)
+
+
 def read_landed(spark: SparkSession, files: list[str], columns: list[str],
                 fmt: str = "parquet", sep: str = ";") -> DataFrame:
     """Landed files as text columns in the expected order: Parquet files, or
