@@ -9,7 +9,7 @@ import pytest
 
 from tidepool.jobs.loaded import loaded_report
 from tidepool.plans import aviation as av
-from tidepool.plans import loads
+from tidepool.plans import heart, loads
 from tidepool.plans import rental as rt
 
 JAN, FEB = date(2022, 1, 1), date(2022, 2, 1)
@@ -20,7 +20,7 @@ def _rows(df) -> list[tuple]:
 
 
 def _same(df, expected: list[tuple]) -> None:
-    assert _rows(df) == sorted(expected, key=repr)
+    assert list(map(repr, _rows(df))) == sorted(map(repr, expected))
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +129,10 @@ def test_reports_on_loaded_tables(spark, scratch, flights, airports):
     assert _rows(loaded_report(spark, "province_departures", root)) == _rows(av.province_departures(flights, airports))
     with pytest.raises(ValueError, match="no form"):
         loaded_report(spark, "clean_flights", root)
+
+
+def test_heart_gaps(spark):
+    nan = float("nan")
+    patients = spark.createDataFrame(
+        [(1.0, 3.0, 2.0), (2.0, nan, 0.0), (nan, None, nan), (4.0, 6.0, None)], "age double, thal double, num_vessels_flour double")
+    _same(heart.gap_fill(patients), [(1.0, 3.0, 2.0), (2.0, 999.0, 0.0), (nan, 999.0, 1.0), (4.0, 6.0, 1.0)])
