@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import corpus_rows
@@ -95,6 +96,30 @@ def test_repeats_match_a_plain_scan(corpus, nothing, without_id, monkeypatch):
     assert repeated_text.remove_repeats(nothing).count() == 0 and repeated_text.without_repeats(without_id).count() == 2
 
 
+def test_one_copy_stays_of_rows_that_repeat_an_id(spark, monkeypatch):
+    """Of texts in different blocks and shards, whichever blocks a shard receives first."""
+    def in_turns(judge):
+        def judged(batches):
+            rows = [row for batch in batches for row in batch.to_pylist()]
+            rows.sort(key=lambda r: (r["shard"], r["block"] * (-1) ** r["shard"]))
+            if rows:
+                yield from judge(iter([pa.RecordBatch.from_pylist(rows)]))
+        return judged
+
+    for name in ("_judge_runs", "_judge_edges"):
+        monkeypatch.setattr(repeated_text, name, in_turns(getattr(repeated_text, name)))
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(repeated_text, "EDGE_BYTES", 1000)
+    chance = np.random.default_rng(3)
+    text = lambda: "".join(map(chr, chance.integers(97, 123, 4000)))
+    for doc_id in (5, None):
+        copy, shared = text(), text()
+        texts = [copy, f"{text()}1{shared}2{text()}", copy, f"{text()}3{shared}4{text()}"]
+        docs = spark.createDataFrame(spark.sparkContext.parallelize([(doc_id, t) for t in texts], 4), "doc_id long, text string")
+        got = repeated_text.remove_repeats(docs).collect()
+        assert sorted((r.n_bytes, r.n_removed, r.n_spans) for r in got) == [(4000, 0, 0), (4000, 4000, 1), (12002, 0, 0), (12002, 4000, 1)]
+
+
 def test_suffix_arrays_are_in_order():
     chance = np.random.default_rng(1)
     for size in range(1, 80):

@@ -16,7 +16,8 @@ meet in a shard without sending the whole corpus around:
 
 Texts stay in blocks on shared storage; only hashes, edges and answers are shuffled, and copies
 are merged before that. A null text counts as empty. Rows that repeat an id are documents of
-their own, in no certain order; a document without an id comes last.
+their own, ordered by the block they are stored in and their place there, which all shards agree
+on; a document without an id comes last.
 """
 
 from __future__ import annotations
@@ -150,7 +151,8 @@ def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tells every block what is known of its runs from their hashes alone."""
     for rows in _shards(batches):
         anchor, whole, doc_id = (_joined(rows, *c) for c in (("anchor", np.uint64), ("whole", np.uint64), ("doc_id", np.int64)))
-        order = np.lexsort((doc_id, whole, anchor))
+        block = np.repeat([r["block"] for r in rows], [len(r["anchor"]) // 8 for r in rows])
+        order = np.lexsort((block, doc_id, whole, anchor))
         a, w = anchor[order], whole[order]
         new_anchor = np.append(True, a[1:] != a[:-1])
         first = new_anchor | np.append(True, w[1:] != w[:-1])
@@ -180,7 +182,8 @@ def _judge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             suffixes = suffixes[string[suffixes] >= 0]
             equal = equal_to_previous(text, suffixes, MATCH_BYTES)
             rank = np.empty(len(count), np.int64)
-            rank[np.lexsort((start, doc_id))] = np.arange(len(count))
+            block = np.repeat([r["block"] for r in rows], [len(r["start"]) // 8 for r in rows])
+            rank[np.lexsort((start, block, doc_id))] = np.arange(len(count))
             rank = (rank[owner] << 8 | inner)[string[suffixes]]
             groups = np.flatnonzero(~equal)
             least = np.repeat(np.minimum.reduceat(rank, groups), np.diff(np.append(groups, len(rank))))
