@@ -4,17 +4,32 @@ In turn: rules drop odd documents, one document of each group of near copies sta
 that repeat earlier text are cut out, documents with benchmark passages are dropped, and what
 is left is packed. Each stage works on all that the one before kept, which is written to the
 cluster's shared folder in between, so that a lost executor or a restart costs one stage.
+Every row is judged by its own text, also where rows repeat an id or have none.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.llm import near_duplicates, packing, phrase_index, quality_rules, repeated_text
 from tidepool.llm.tokens import default_tokenizer
-from tidepool.sources.zones import work_path
+from tidepool.sources.zones import shared_root, work_path
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with `_row`, a number of each row's own that is the same whenever they are read:
+    its file's number and its place in the file."""
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    except AnalysisException:  # not straight from Parquet files
+        shared_root(docs.sparkSession)
+        return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    files = sorted(row[0] for row in placed.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    return placed.join(F.broadcast(numbers), "_file").select(*docs.columns, (F.shiftleft("_number", 40) + F.col("_place")).alias("_row"))
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -23,8 +38,13 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    copies = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    copies = groups.filter("not kept").select(F.col("doc_id").alias("_row"), "component_id").checkpoint()
+    members = copies.unionAll(copies.select(F.col("component_id").alias("_row"), "component_id").distinct())
+    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = members.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(by_id)["_row"].alias("_row"))
+    return rows.join(members.join(first, "_row", "left_anti"), "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,9 +53,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = phrase_index.find_items(phrase_index.build_index(docs), items)
-    contaminated = found.filter("size(matches) > 0").select("doc_id").distinct()
-    return docs.join(contaminated, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    found = phrase_index.find_items(phrase_index.build_index(rows.select(F.col("_row").alias("doc_id"), "text")), items)
+    contaminated = found.filter("size(matches) > 0").select(F.col("doc_id").alias("_row"))
+    return rows.join(contaminated, "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
