@@ -60,12 +60,10 @@ def tail(df: DataFrame, columns: list[str], n: int = 5) -> DataFrame:
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
-    """Range partitions for ``df``: as given, else the larger of the session's
-    shuffle partitions and the partitions ``df`` already has, so partition
-    size follows the data (adaptive execution cannot split range partitions)."""
-    if partitions:
-        return partitions
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    """Range partitions for ``df``: as given, else the session's shuffle partitions.
+    Adaptive execution can't split range partitions, so set either to suit the data.
+    (Asking ``df`` how many it has would run all its shuffles once more.)"""
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def numbered_partitions(df: DataFrame, order_by: list[Column], name: str = "row_index",
