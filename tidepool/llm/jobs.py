@@ -3,10 +3,13 @@ document, capture or packed piece."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidepool.llm import near_duplicates as near, packing, phrase_index, quality_classifier as classifier, quality_rules as rules, repeated_text, token_counts as counts, token_matrices as matrices
+from tidepool.llm import digest_index, near_duplicates as near, packing, phrase_index, quality_classifier as classifier, quality_rules as rules, repeated_text, token_counts as counts, token_matrices as matrices, whitening
 from tidepool.llm.tokens import default_tokenizer
+from tidepool.sources.zones import work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +58,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what is left."""
     kept = repeated_text.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of equal texts stays, for every document: all documents as the first delivery of a new index."""
+    run = uuid.uuid4().hex
+    index = digest_index.open_index(spark, f"corpus.digests_{run}", work_path(spark, "digests", run))
+    judged = digest_index.add_documents(_table(spark, folder, "documents"), index, "documents")
+    return judged.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """The whitened components of every embedding, one row for each."""
+    vectors = whitening.fixed_point(_table(spark, folder, "embeddings"))
+    fitted = whitening.fit_whitening(vectors)
+    if fitted is None or not len(fitted.variances):
+        return spark.createDataFrame([], f"vec_id {vectors.schema['id'].dataType.simpleString()}, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    used = min(components, len(fitted.variances))
+    rows = whitening.whiten(vectors, fitted, used)
+    error = whitening.identity_error(rows, fitted.n, used)
+    explained = F.array(*(F.lit(float(v / fitted.total)) for v in fitted.variances[:used]))
+    each = rows.select(F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(explained, "place").alias("explained"), F.lit(error).alias("identity_error"))
