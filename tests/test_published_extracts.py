@@ -30,10 +30,15 @@ STATE_HEADERS = [
 ]
 
 
-def _publish(spark, source: str, folder: str, table: str, headers: list[str] | None, sep: str) -> None:
-    """Writes a table as a delimited file, and as Parquet for comparison. An empty field of a
-    delimited file is a missing value, so the table's empty texts become missing in both."""
-    rows = pq.read_table(f"{source}/{table}.parquet").to_pandas().replace({"": None})
+# Made up: values that delimited text can easily damage.
+HARD_VALUES = ["", " ", "a;b,c", 'a "b"', "\\", "a\nb", "a\r\nb", " é "]
+
+
+def _publish(spark, source: str, folder: str, table: str, headers: list[str] | None, sep: str, text_column: str = "") -> None:
+    """Writes a table as a delimited file, and as Parquet for comparison; its first rows get hard values."""
+    rows = pq.read_table(f"{source}/{table}.parquet").to_pandas()
+    if text_column:
+        rows.loc[: len(HARD_VALUES) - 1, text_column] = HARD_VALUES
     rows.to_parquet(f"{folder}/{table}.parquet", index=False)
     text = read_text_table(spark, folder, table)
     write_delimited(text.toDF(*headers) if headers else text, f"{folder}/{table}.csv", sep=sep)
@@ -42,16 +47,16 @@ def _publish(spark, source: str, folder: str, table: str, headers: list[str] | N
 def test_aviation_load_from_published_files(spark, small, scratch):
     folder = tempfile.mkdtemp(prefix="published-", dir=scratch)
     for table in loads.MOVEMENT_FILES:
-        _publish(spark, small, folder, table, MOVEMENT_HEADERS, ";")
-    _publish(spark, small, folder, "airport_details", None, ";")
+        _publish(spark, small, folder, table, [h.upper() for h in MOVEMENT_HEADERS], ";", "aeronave")
+    _publish(spark, small, folder, "airport_details", None, ";", "denominacion")
     assert_same(jobs.aviation_load_delimited(spark, folder), loads.AVIATION_LOAD_SQL, folder)
     assert_same(spark.table(loads.AIRPORT_TABLE), av.CLEAN_AIRPORTS_SQL, folder)
 
 
 def test_rental_load_from_published_files(spark, small, scratch):
     folder = tempfile.mkdtemp(prefix="published-", dir=scratch)
-    _publish(spark, small, folder, "rental_listings", LISTING_HEADERS, ",")
-    _publish(spark, small, folder, "state_georef", STATE_HEADERS, ";")
+    _publish(spark, small, folder, "rental_listings", LISTING_HEADERS, ",", "vehicle_model")
+    _publish(spark, small, folder, "state_georef", STATE_HEADERS, ";", "src_area_code")
     assert_same(jobs.rental_load_delimited(spark, folder), loads.RENTAL_LOAD_SQL, folder)
 
 

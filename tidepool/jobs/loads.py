@@ -10,6 +10,7 @@ from tidepool.operators.aggregate import shape
 from tidepool.plans import aviation as av
 from tidepool.plans import loads
 from tidepool.plans import rental as rt
+from tidepool.plans.standing_reports import standing_reports
 from tidepool.sources.tables import read_table, read_text_table, table_path
 from tidepool.sources.zones import work_path
 
@@ -47,6 +48,24 @@ def rental_load_delimited(spark: SparkSession, folder: str) -> DataFrame:
     return loads.rental_load(spark, listings, states)
 
 
+def merge_republished_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the table of current movements from the first extract, then merge the
+    second into it, so that movements it publishes again replace their old version."""
+    first, second = [read_text_table(spark, folder, f, av.MOVEMENT_COLUMNS) for f in loads.MOVEMENT_FILES]
+    root = work_path(spark, "warehouse")
+    loads.load_table(av.movement_versions(first), loads.CURRENT_MOVEMENTS_TABLE, root)
+    return loads.merge_movements(spark, second, root)
+
+
+def loaded_table_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the movement, airport and rental tables, then answer the seven standing
+    reports from these tables as lines of one (report, position, label, value)."""
+    movements = [read_text_table(spark, folder, f, av.MOVEMENT_COLUMNS) for f in loads.MOVEMENT_FILES]
+    flights, airports = loads.aviation_tables(spark, movements, read_text_table(spark, folder, "airport_details", av.AIRPORT_COLUMNS))
+    board = loads.load_table(av.departure_board(flights, airports), loads.DEPARTURE_BOARD_TABLE, work_path(spark, "warehouse"))
+    return standing_reports(flights, board, rental_load(spark, folder))
+
+
 def ingest_movement_files(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the movement raw zone of this landing folder with both extracts."""
     zone = work_path(spark, "raw", "movements_replaced", loads.landing_key(folder))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidepool.operators.columns import quoted
 
 
 def combine(*dfs: DataFrame, distinct: bool = False) -> DataFrame:
@@ -16,3 +19,11 @@ def combine(*dfs: DataFrame, distinct: bool = False) -> DataFrame:
         raise ValueError(f"inputs differ in column count: {sorted(widths)}")
     stacked = reduce(DataFrame.union, dfs)
     return stacked.distinct() if distinct else stacked
+
+
+def replace_by_key(current: DataFrame, later: DataFrame, keys: list[str]) -> DataFrame:
+    """``current`` with every key that ``later`` has (NULL equals NULL) holding the
+    distinct rows of ``later`` instead of its own. Both must have the same columns."""
+    replaced = later.select(*[quoted(k).alias(f"__{i}") for i, k in enumerate(keys)]).distinct()
+    same = [quoted(k).eqNullSafe(F.col(f"__{i}")) for i, k in enumerate(keys)]
+    return current.join(replaced, same, "left_anti").unionByName(later.distinct())

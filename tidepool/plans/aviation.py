@@ -108,6 +108,16 @@ def clean_flights(*extracts: DataFrame, start: str = STUDY_START, end: str = STU
     return keep_study_rows(type_movements(distinct_raw), start, end)
 
 
+# What tells movements apart: every clean column but the passenger count.
+FLIGHT_IDENTITY = [c for c in FLIGHT_COLUMNS if c != "pasajeros"]
+
+
+def movement_versions(extract: DataFrame) -> DataFrame:
+    """The distinct clean movements of one extract. Rows that differ only in their
+    quality grade are one."""
+    return keep_study_rows(type_movements(extract)).distinct()
+
+
 def clean_airports(raw: DataFrame) -> DataFrame:
     """Drop ``inhab`` and ``fir``, rename the code columns, type elevation and
     distance as 32-bit floats (NULL unless decimal text) and fill a missing
@@ -377,7 +387,8 @@ def province_departures(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 _DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
 
-TYPED_MOVEMENTS_SQL = f"""
+def typed_movements_sql(source: str) -> str:
+    return f"""
 SELECT
   CASE WHEN regexp_matches(fecha, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$')
        THEN CAST(try_strptime(fecha, '%d/%m/%Y') AS DATE) END AS fecha,
@@ -387,14 +398,15 @@ SELECT
     CASE WHEN regexp_matches(regexp_extract(trim(pasajeros), '^[+-]?[0-9]*', 0), '^[+-]?$') THEN 0
          ELSE TRY_CAST(regexp_extract(trim(pasajeros), '^[+-]?[0-9]*', 0) AS INTEGER) END
   END, 0) AS pasajeros
-FROM (SELECT DISTINCT * FROM (SELECT * FROM movements_2021 UNION ALL SELECT * FROM movements_2022))
+FROM {source}
 """
 
-CLEAN_FLIGHTS_SQL = f"""
-SELECT * FROM ({TYPED_MOVEMENTS_SQL})
-WHERE fecha BETWEEN DATE '2021-01-01' AND DATE '2022-06-30'
-  AND clasificacion_de_vuelo <> 'Internacional'
-"""
+
+TYPED_MOVEMENTS_SQL = typed_movements_sql("(SELECT DISTINCT * FROM (SELECT * FROM movements_2021 UNION ALL SELECT * FROM movements_2022))")
+
+STUDY_ROWS_SQL = "fecha BETWEEN DATE '2021-01-01' AND DATE '2022-06-30' AND clasificacion_de_vuelo <> 'Internacional'"
+
+CLEAN_FLIGHTS_SQL = f"SELECT * FROM ({TYPED_MOVEMENTS_SQL}) WHERE {STUDY_ROWS_SQL}"
 
 CLEAN_AIRPORTS_SQL = f"""
 SELECT local AS aeropuerto, oaci AS oac, iata, tipo, denominacion, coordenadas, latitud, longitud,

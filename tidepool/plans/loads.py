@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.columns import plain_name, rename, rename_with, shorten_names
+from tidepool.operators.columns import plain_name, rename_with
+from tidepool.operators.sets import replace_by_key
 from tidepool.plans import aviation as av
 from tidepool.plans import rental as rt
 from tidepool.sources.catalog import create_table, point_table_at
@@ -29,6 +30,8 @@ from tidepool.sources.zones import (
 MOVEMENT_TABLE = "aviacion_civil.aeropuerto_tabla"
 AIRPORT_TABLE = "aviacion_civil.aeropuerto_detalles_tabla"
 RENTAL_TABLE = "car_rental_db.car_rental_analytics"
+CURRENT_MOVEMENTS_TABLE = "aviacion_civil.movimientos_vigentes"
+DEPARTURE_BOARD_TABLE = "aviacion_civil.tablero_de_salidas"
 MOVEMENT_FILES = ("movements_2021", "movements_2022")
 
 
@@ -38,10 +41,13 @@ def landing_key(folder: str) -> str:
 
 
 def load_table(df: DataFrame, name: str, root: str) -> DataFrame:
-    """Publish ``df`` as the new content of catalog table ``name`` and return the table."""
+    """Publish ``df`` as the new content of catalog table ``name`` and return it as
+    published. The returned frame keeps showing this load when a later one
+    replaces the table, so reports on it all see the same rows."""
     spark = df.sparkSession
     snapshot = publish_snapshot(df, f"{root}/{name.replace('.', '/')}")
-    return point_table_at(spark, name, snapshot)
+    point_table_at(spark, name, snapshot)
+    return spark.read.schema(df.schema).parquet(snapshot)
 
 
 def read_loaded_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
@@ -53,17 +59,35 @@ def read_loaded_table(spark: SparkSession, name: str, root: str | None = None) -
     return point_table_at(spark, name, snapshot) if snapshot else None
 
 
-def aviation_load(spark: SparkSession, movements: list[DataFrame], airports_raw: DataFrame,
-                  root: str | None = None) -> DataFrame:
+def aviation_tables(spark: SparkSession, movements: list[DataFrame], airports_raw: DataFrame,
+                    root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Clean the movement extracts and the airport list and replace both tables.
     Inputs must already carry every expected header (see
-    :func:`tidepool.sources.tables.read_text_table`). Returns the movement table."""
+    :func:`tidepool.sources.tables.read_text_table`). Returns the movement and the
+    airport table."""
     root = root or work_path(spark, "warehouse")
     flights = av.clean_flights(*movements)
     airports = av.clean_airports(airports_raw)
-    loaded = load_table(flights, MOVEMENT_TABLE, root)
-    load_table(airports, AIRPORT_TABLE, root)
-    return loaded
+    return load_table(flights, MOVEMENT_TABLE, root), load_table(airports, AIRPORT_TABLE, root)
+
+
+def aviation_load(spark: SparkSession, movements: list[DataFrame], airports_raw: DataFrame,
+                  root: str | None = None) -> DataFrame:
+    """Replace the movement and the airport table; returns the movement table."""
+    return aviation_tables(spark, movements, airports_raw, root)[0]
+
+
+def merge_movements(spark: SparkSession, extract: DataFrame, root: str | None = None) -> DataFrame:
+    """Apply a later extract to the table of current movements. All versions of a
+    movement that the extract publishes again give way to those in the extract;
+    other movements stay and new ones are added. Merging an extract again changes
+    nothing. The first extract ever merged fills the table. Returns the table."""
+    root = root or work_path(spark, "warehouse")
+    later = av.movement_versions(extract)
+    snapshot = current_snapshot(spark, f"{root}/{CURRENT_MOVEMENTS_TABLE.replace('.', '/')}")
+    if snapshot:
+        later = replace_by_key(spark.read.schema(later.schema).parquet(snapshot), later, av.FLIGHT_IDENTITY)
+    return load_table(later, CURRENT_MOVEMENTS_TABLE, root)
 
 
 def rental_load(spark: SparkSession, listings: DataFrame, states: DataFrame,
@@ -76,14 +100,15 @@ def rental_load(spark: SparkSession, listings: DataFrame, states: DataFrame,
 def read_extract(spark: SparkSession, path: str, columns: list[str], sep: str = ";",
                  words: int | None = None) -> DataFrame:
     """A delimited extract as published, with its headers turned into ``columns``:
-    ``Hora UTC`` is ``hora_utc`` and ``location.city`` is ``location_city``. With
-    ``words``, only that many last words of a header count, for publishers that
-    change its beginning. Fails when a header is missing."""
-    raw = rename_with(read_delimited(spark, path, sep=sep), plain_name)
-    if words:
-        wanted = {"_".join(c.split("_")[-words:]): c for c in columns}
-        raw = shorten_names(raw, words)
-        raw = rename(raw, {c: wanted[c] for c in raw.columns if c in wanted})
+    ``Hora UTC`` is ``hora_utc`` and ``location.city`` is ``location_city``, whatever
+    their case. With ``words``, only that many last words of a header count, for
+    publishers that change its beginning. Fails when a header is missing. Values
+    arrive unchanged, line breaks included, so a file is read by one task: large
+    extracts should come as folders of several files."""
+    def key(name: str) -> str:
+        return "".join(name.split("_")[-(words or 0):])
+    wanted = {key(c): c for c in columns}
+    raw = rename_with(read_delimited(spark, path, sep=sep, multi_line=True), lambda h: wanted.get(key(plain_name(h)), h))
     return require_columns(raw, columns, path).select(*columns)
 
 
@@ -148,4 +173,11 @@ INGEST_MOVEMENT_FILES_SQL = (
     "UNION ALL SELECT *, 'movements_2022' AS source_file FROM movements_2022")
 AVIATION_LOAD_SQL = av.CLEAN_FLIGHTS_SQL
 RENTAL_LOAD_SQL = rt.CLEAN_RENTALS_SQL
+MERGED_MOVEMENTS_SQL = f"""
+WITH first AS (SELECT DISTINCT * FROM ({av.typed_movements_sql("movements_2021")}) WHERE {av.STUDY_ROWS_SQL}),
+second AS (SELECT DISTINCT * FROM ({av.typed_movements_sql("movements_2022")}) WHERE {av.STUDY_ROWS_SQL})
+SELECT * FROM second UNION ALL
+SELECT * FROM first f WHERE NOT EXISTS (SELECT 1 FROM second s WHERE
+  {" AND ".join(f"s.{c} IS NOT DISTINCT FROM f.{c}" for c in av.FLIGHT_IDENTITY)})
+"""
 AIRPORT_TABLE_DELIMITED_SQL = av.CLEAN_AIRPORTS_SQL

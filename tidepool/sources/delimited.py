@@ -38,19 +38,23 @@ def unescape_lines(text: Column) -> Column:
     return text
 
 
+# Stands for a missing value while a file is read; no text holds it.
+_MISSING = "\x00missing\x00"
+
+
 def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ",",
                    infer: bool = False, null_value: str | None = None,
                    schema=None, multi_line: bool = False) -> DataFrame:
     """Read delimited files with a header line. Without ``infer`` every column is
-    text; with it Spark infers numeric columns. ``null_value`` names the text
-    that stands for a missing value (for example ``NA``). ``multi_line`` reads
-    quoted values that hold line breaks; such files can't be split among tasks."""
+    text; with it Spark infers numeric columns. An empty field is NULL and a quoted
+    empty one is empty text. ``null_value`` names the text that stands for a missing
+    value as well (for example ``NA``). ``multi_line`` reads quoted values that hold
+    line breaks; such files can't be split among tasks."""
     reader = (spark.read.option("header", "true").option("sep", sep)
-              .option("quote", '"').option("escape", '"').option("multiLine", multi_line))
+              .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
+              .option("emptyValue", "").option("nullValue", _MISSING if null_value is None else null_value))
     if infer:
         reader = reader.option("inferSchema", "true")
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
