@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.plans import aviation as av
+from tidepool.plans import forecasts, network, traffic
 from tidepool.sources.tables import read_text_table
 
 
@@ -124,3 +125,39 @@ def airport_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_departures(spark: SparkSession, folder: str) -> DataFrame:
     return av.province_departures(flights(spark, folder), airports(spark, folder))
+
+
+def province_departures_once(spark: SparkSession, folder: str) -> DataFrame:
+    return av.province_departures_once(flights(spark, folder), airport_list(spark, folder))
+
+
+def airport_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.airport_peak_hour(flights(spark, folder))
+
+
+def airport_silent_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.airport_silent_periods(*movement_extracts(spark, folder))
+
+
+def one_sided_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.one_sided_flights(flights(spark, folder))
+
+
+def airport_hub_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return network.airport_hub_rank(flights(spark, folder))
+
+
+def airport_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return network.airport_connections(flights(spark, folder))
+
+
+def airline_passenger_km(spark: SparkSession, folder: str) -> DataFrame:
+    return network.airline_passenger_km(flights(spark, folder), airport_list(spark, folder))
+
+
+def airport_departure_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.airport_departure_forecast(flights(spark, folder))
+
+
+def departure_passenger_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.departure_passenger_estimates(av.clean_flights(*movement_extracts(spark, folder), unreported=None))

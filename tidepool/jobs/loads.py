@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators.aggregate import shape
 from tidepool.plans import aviation as av
-from tidepool.plans import loads
+from tidepool.plans import loads, raw_checks
 from tidepool.plans import rental as rt
 from tidepool.plans.standing_reports import standing_reports
 from tidepool.sources.tables import read_table, read_text_table, table_path
@@ -87,6 +87,11 @@ def airport_table_delimited(spark: SparkSession, folder: str) -> DataFrame:
     return loads.delimited_round_trip(airports, "aviacion_civil.aeropuerto_detalles_csv", av.AIRPORT_SCHEMA)
 
 
+def unusable_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values that the loads can't read as dates or numbers, for their publishers to correct."""
+    return raw_checks.unusable_values({t: read_text_table(spark, folder, t) for t in raw_checks.CASTS})
+
+
 RAW_TABLES = ["movements_2021", "movements_2022", "airport_details", "rental_listings",
               "state_georef", "characters", "heart_patients"]
 

@@ -46,3 +46,7 @@ def rentals_by_make_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_listing_share(spark: SparkSession, folder: str) -> DataFrame:
     return rt.state_listing_share(rentals(spark, folder))
+
+
+def owner_fleets(spark: SparkSession, folder: str) -> DataFrame:
+    return rt.owner_fleets(listings(spark, folder))

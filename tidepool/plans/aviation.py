@@ -75,17 +75,22 @@ def stack_extracts(*extracts: DataFrame) -> DataFrame:
     return combine(*[e.select(*MOVEMENT_COLUMNS) for e in extracts])
 
 
-def type_movements(raw: DataFrame) -> DataFrame:
+# How the loads read dates and numbers; what these give NULL for is unusable.
+MOVEMENT_CASTS = {"fecha": parse_day_first_date, "pasajeros": integer_part}
+AIRPORT_CASTS = dict.fromkeys(["elev", "distancia_ref"], lambda c: decimal_to_float(c, "float"))
+
+
+def type_movements(raw: DataFrame, unreported: int | None = 0) -> DataFrame:
     """Raw movement rows (11 text columns) to the typed clean columns, without
     filtering: strict day-first dates, and passengers as the integer part of
-    decimal text, 0 when absent or not a number."""
+    decimal text, ``unreported`` when absent or not a number."""
     return raw.select(
-        parse_day_first_date("fecha").alias("fecha"),
+        MOVEMENT_CASTS["fecha"]("fecha").alias("fecha"),
         F.col("hora_utc").alias("horaUTC"),
         "clase_de_vuelo",
         F.col("clasificacion_vuelo").alias("clasificacion_de_vuelo"),
         "tipo_de_movimiento", "aeropuerto", "origen_destino", "aerolinea_nombre", "aeronave",
-        F.coalesce(integer_part("pasajeros"), F.lit(0)).alias("pasajeros"),
+        F.coalesce(MOVEMENT_CASTS["pasajeros"]("pasajeros"), F.lit(unreported)).alias("pasajeros"),
     )
 
 
@@ -96,7 +101,8 @@ def keep_study_rows(typed: DataFrame, start: str = STUDY_START, end: str = STUDY
     return exclude(in_period, "clasificacion_de_vuelo", INTERNATIONAL)
 
 
-def clean_flights(*extracts: DataFrame, start: str = STUDY_START, end: str = STUDY_END) -> DataFrame:
+def clean_flights(*extracts: DataFrame, start: str = STUDY_START, end: str = STUDY_END,
+                  unreported: int | None = 0) -> DataFrame:
     """Merge the extracts, keep one copy of each distinct raw row (quality grade
     included, so rows differing only in grade stay as equal rows), type, and
     keep domestic movements of the period.
@@ -105,7 +111,7 @@ def clean_flights(*extracts: DataFrame, start: str = STUDY_START, end: str = STU
     Spark applies them below the distinct and only candidate rows are shuffled."""
     distinct_raw = combine(*[e.select(*MOVEMENT_COLUMNS) for e in extracts], distinct=True)
     # Typing keeps every column but the quality grade.
-    return keep_study_rows(type_movements(distinct_raw), start, end)
+    return keep_study_rows(type_movements(distinct_raw, unreported), start, end)
 
 
 # What tells movements apart: every clean column but the passenger count.
@@ -124,8 +130,7 @@ def clean_airports(raw: DataFrame) -> DataFrame:
     distance with 0. Every row is kept, repeated rows and codes included."""
     df = drop_columns(raw.select(*AIRPORT_COLUMNS), "inhab", "fir")
     df = rename(df, {"local": "aeropuerto", "oaci": "oac"})
-    df = df.withColumns({"elev": decimal_to_float("elev", "float"),
-                         "distancia_ref": decimal_to_float("distancia_ref", "float")})
+    df = df.withColumns({name: cast(name) for name, cast in AIRPORT_CASTS.items()})
     return fill_zero(df, "distancia_ref")
 
 
@@ -346,7 +351,7 @@ def republished_movement_changes(first: DataFrame, second: DataFrame) -> DataFra
 
 
 # A clock time: one- or two-digit hour, colon, two-digit minute.
-CLOCK_TIME = r"^([0-9]{1,2}):[0-5][0-9]$"
+CLOCK_TIME = r"^([0-9]{1,2}):[0-5][0-9]\z"
 
 
 def hour_of_day(column: str = "horaUTC") -> Column:
@@ -382,6 +387,17 @@ def province_departures(flights: DataFrame, airports: DataFrame) -> DataFrame:
                         F.sum("p").cast("long").alias("total_pasajeros")))
 
 
+def province_departures_once(flights: DataFrame, airports_raw: DataFrame) -> DataFrame:
+    """Departures and passengers per province and month, each departure once: a code
+    listed in several provinces belongs to the first by code point. Unlisted and
+    missing codes form the NULL province."""
+    provinces = airports_raw.groupBy(F.col("local").alias("code")).agg(F.min("provincia").alias("provincia"))
+    per_code = (departures(flights).groupBy("aeropuerto", F.trunc("fecha", "month").alias("month"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("pasajeros").alias("passengers")))
+    placed = per_code.join(provinces, F.col("aeropuerto") == F.col("code"), "left")
+    return placed.groupBy("provincia", "month").agg(F.sum("n").alias("n_departures"), F.sum("passengers").alias("total_pasajeros"))
+
+
 # ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the raw tables registered under their own names.
 
@@ -595,3 +611,9 @@ FROM clean_flights f LEFT JOIN clean_airports a ON f.aeropuerto = a.aeropuerto
 WHERE f.tipo_de_movimiento = 'Despegue'
 GROUP BY 1, 2
 """
+
+PROVINCE_DEPARTURES_ONCE_SQL = f"""{_WITH_FLIGHTS}
+SELECT p.provincia, CAST(date_trunc('month', f.fecha) AS DATE) AS month, COUNT(*) AS n_departures, CAST(SUM(f.pasajeros) AS BIGINT) AS total_pasajeros
+FROM clean_flights f LEFT JOIN (SELECT local, MIN(provincia) AS provincia FROM airport_details GROUP BY local) p ON p.local = f.aeropuerto
+WHERE f.tipo_de_movimiento = 'Despegue' GROUP BY 1, 2
+"""

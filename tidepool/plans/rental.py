@@ -35,6 +35,12 @@ EXCLUDED_STATE = "TX"
 GASOLINE = "gasoline"
 
 
+# How the load reads numbers; what these give NULL for is unusable.
+LISTING_CASTS = {"rating": round_half_up_int} | dict.fromkeys(
+    ["renter_trips_taken", "review_count", "owner_id", "rate_daily", "vehicle_year"], integer_part)
+STATE_CASTS = dict.fromkeys(["year", "src_code_state", "src_gnis_code"], integer_part)
+
+
 def kept_listings(listings: DataFrame, exclude_state: str = EXCLUDED_STATE) -> DataFrame:
     """Listings with a raw rating (empty text counts as present) whose state is
     known and is not exactly ``exclude_state``."""
@@ -46,13 +52,13 @@ def state_details(states: DataFrame) -> DataFrame:
     and point text are never read."""
     return states.select(
         F.col("src_postal_state_abbreviation").alias("__state_key"),
-        integer_part("year").cast("string").alias("year_georef"),
-        integer_part("src_code_state").alias("Code_State"),
+        STATE_CASTS["year"]("year").cast("string").alias("year_georef"),
+        STATE_CASTS["src_code_state"]("src_code_state").alias("Code_State"),
         F.col("src_name_state").alias("Name_State"),
         F.col("src_area_code").alias("Area_Code"),
         F.col("type").alias("Type"),
         F.col("src_postal_state_abbreviation").alias("state_abbreviation"),
-        integer_part("src_gnis_code").alias("GNIS_Code"),
+        STATE_CASTS["src_gnis_code"]("src_gnis_code").alias("GNIS_Code"),
     )
 
 
@@ -61,16 +67,16 @@ def clean_rentals(listings: DataFrame, states: DataFrame, exclude_state: str = E
     columns; a code listed twice yields two rows), with numeric text typed."""
     kept = kept_listings(listings, exclude_state).select(
         F.lower("fuel_type").alias("fuelType"),
-        round_half_up_int("rating").alias("rating"),
-        integer_part("renter_trips_taken").alias("renterTripsTaken"),
-        integer_part("review_count").alias("reviewCount"),
+        LISTING_CASTS["rating"]("rating").alias("rating"),
+        LISTING_CASTS["renter_trips_taken"]("renter_trips_taken").alias("renterTripsTaken"),
+        LISTING_CASTS["review_count"]("review_count").alias("reviewCount"),
         F.col("location_city").alias("city"),
         F.col("location_state").alias("state_name"),
-        integer_part("owner_id").alias("owner_id"),
-        integer_part("rate_daily").alias("rate_daily"),
+        LISTING_CASTS["owner_id"]("owner_id").alias("owner_id"),
+        LISTING_CASTS["rate_daily"]("rate_daily").alias("rate_daily"),
         F.col("vehicle_make").alias("make"),
         F.col("vehicle_model").alias("model"),
-        integer_part("vehicle_year").alias("year"),
+        LISTING_CASTS["vehicle_year"]("vehicle_year").alias("year"),
     )
     joined = enrich(kept, state_details(states), "state_name", "__state_key")
     return joined.drop("__state_key")
@@ -133,6 +139,16 @@ def state_listing_share(rentals: DataFrame, min_rating: int = 4) -> DataFrame:
         F.try_divide(F.col("n_well_rated"), totals.select("w").scalar()).cast("double").alias("well_rated_share"))
 
 
+def owner_fleets(listings: DataFrame, exclude_state: str = EXCLUDED_STATE) -> DataFrame:
+    """Vehicles, states, trips and mean daily rate per owner, over the listings that the load keeps.
+    Fully repeated listings are one vehicle; owners without a number are left out."""
+    vehicles = kept_listings(listings.select(*LISTING_COLUMNS), exclude_state).distinct()
+    typed = vehicles.withColumns({c: LISTING_CASTS[c](c) for c in ("owner_id", "renter_trips_taken", "rate_daily")})
+    return typed.where(F.col("owner_id").isNotNull()).groupBy("owner_id").agg(
+        F.count(F.lit(1)).alias("n_vehicles"), F.count_distinct("location_state").alias("n_states"),
+        F.sum("renter_trips_taken").alias("total_trips"), F.avg("rate_daily").alias("avg_rate_daily"))
+
+
 # ------------------------------------------------------------------ DuckDB SQL
 # DuckDB statements over the raw tables registered under their own names.
 
@@ -205,3 +221,10 @@ SELECT Name_State, n_listings, n_listings / (SELECT SUM(n_listings) FROM per_sta
             THEN n_well_rated / (SELECT SUM(n_well_rated) FROM per_state) END AS well_rated_share
 FROM per_state
 """
+
+OWNER_FLEETS_SQL = f"""
+WITH vehicles AS (SELECT DISTINCT * FROM rental_listings WHERE rating IS NOT NULL AND location_state <> 'TX'),
+typed AS (SELECT {_int_sql('owner_id')} AS owner, location_state, {_int_sql('renter_trips_taken')} AS trips, {_int_sql('rate_daily')} AS rate FROM vehicles)
+SELECT owner AS owner_id, COUNT(*) AS n_vehicles, COUNT(DISTINCT location_state) AS n_states, CAST(SUM(trips) AS BIGINT) AS total_trips, AVG(rate) AS avg_rate_daily
+FROM typed WHERE owner IS NOT NULL GROUP BY 1
+"""
