@@ -13,7 +13,7 @@ words = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
 def stored(request, spark, tmp_path):
     """Gives rows as a table read from several files, or as one that is not."""
     def store(rows):
-        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), "text string, doc_id long")
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), "text string, doc_id long").selectExpr("*", "1 as _row", "2 as _file", "3 as _number")  # clashing names
         if request.param == "memory":
             return docs
         docs.write.parquet(f"{tmp_path}/some documents")
@@ -22,7 +22,8 @@ def stored(request, spark, tmp_path):
 
 
 def _rows(docs):
-    return sorted(map(tuple, docs.collect()), key=str)
+    assert docs.columns == ["text", "doc_id", "_row", "_file", "_number"]
+    return sorted((tuple(r)[:2] for r in docs.collect()), key=str)
 
 
 def test_one_document_of_each_group_stays(spark, stored, tmp_path):
@@ -38,3 +39,16 @@ def test_only_rows_with_a_benchmark_passage_go(spark, stored, tmp_path):
     docs = stored([(leak, None), (words("a"), None), (leak, 4), (words("b"), 4), (None, 4)])
     got = _rows(corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)))
     assert got == sorted([(words("a"), None), (words("b"), 4), (None, 4)], key=str)
+
+
+def test_all_stages_in_a_row(spark, tmp_path):
+    """A run over a small corpus, and one over an empty table."""
+    texts = {1: words("a"), 2: words("a") + " more", 3: f"{words('b')} {words('item', 12)}", 4: words("c"), 5: "too short", 6: None}
+    labels = spark.createDataFrame([(d, 1, 0) for d in texts], "doc_id long, quality int, toxic int")
+    for name, docs in (("some", texts), ("none", {})):
+        spark.createDataFrame(list(docs.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.filter(f"'{name}' = 'some'").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        spark.createDataFrame([(1, words("item", 12))], "item_id long, text string").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+    placed = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    assert {r.doc_id for r in placed} == {1, 4} and len({r.sequence_id for r in placed}) == 1
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0

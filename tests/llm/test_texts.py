@@ -202,3 +202,34 @@ def test_classifier_on_documents_it_has_not_seen(spark, nothing):
     assert quality_classifier.score_quality(nothing, quality_classifier.fit_classifier(nothing, table.limit(0))).count() == 0
     empty = spark.createDataFrame([(None, None), (1, "")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in quality_classifier.score_quality(empty, model).collect())
+
+
+def test_texts_built_to_have_equal_hashes(spark, tokenizer):
+    """Two texts of two letters whose polynomials are equal modulo any power of two up to 2^64."""
+    a, b = "a", "b"
+    while len(a) < 2048:
+        a, b = a + b, b + a
+    docs = spark.createDataFrame([(1, a), (2, b), (3, f"{a}\n{b}")], "doc_id long, text string").coalesce(1)
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {1, 2, 3}
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    rules = quality_rules.apply_quality_rules(docs, quality_rules.fit_quality_rules(docs, labels))
+    assert {r.n_dup_lines for r in rules.collect()} == {0}
+    items = spark.createDataFrame([(1, a)], "item_id long, text string")
+    found = phrase_index.contamination(phrase_index.find_items(phrase_index.build_index(docs), items))
+    assert {r.doc_id for r in found.collect() if r.contaminated} == {1, 3}
+    ids = [Tokenizer.from_file(tokenizer).encode(t, add_special_tokens=False).ids for t in (a, b)]
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, tokenizer).collect() if r.doc_id < 3} == {1: len(ids[0]), 2: len(ids[1])}
+    packed = sorted((r.doc_id, r.piece, r.ids) for r in packing.token_pieces(docs, tokenizer, with_ids=True).collect())
+    for doc_id, wanted in enumerate(ids, 1):
+        assert np.frombuffer(b"".join(i for d, _, i in packed if d == doc_id), "<u4").tolist() == [*wanted, 2]
+
+
+def test_rules_and_scores_on_labelled_documents(spark):
+    """Documents that are odd in one statistic are rejected, and no others."""
+    chance = np.random.default_rng(6)
+    plain = lambda: " ".join("".join(chance.choice(list("abcdefgh"), chance.integers(2, 9))) for _ in range(120))
+    rows = [(i, plain() if i % 5 else plain().replace("a", "#").replace("b", "$"), int(i % 5 > 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    kept = {r.doc_id for r in quality_rules.apply_quality_rules(docs, quality_rules.fit_quality_rules(docs, docs.filter("doc_id < 200"))).collect() if r.kept}
+    new = range(200, 400)
+    assert sum(i in kept for i in new if i % 5) >= 150 and not any(i in kept for i in new if i % 5 == 0)

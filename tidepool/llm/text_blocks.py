@@ -26,9 +26,13 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[_SPACES] = False
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Texts are hashed as polynomials modulo this prime. Modulo a power of two, there are pairs of different
+# texts that get equal hashes whatever the base.
+_PRIME = (1 << 61) - 1
+# Values hashed at once, so few that they stay in a processor's cache.
+_CHUNK = 1 << 15
+_BASE = 0x1E3779B97F4A7C15
+_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 28, 256, dtype=np.uint64)
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[_UPPER] = _BYTE_VALUES[_UPPER + 32]
 _powers = np.ones(1, np.uint64)
@@ -42,15 +46,32 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def _times_2_32(x: np.ndarray) -> np.ndarray:
+    """x * 2^32, modulo the prime but for less than 2^35."""
+    return (x >> np.uint64(29)) + ((x & np.uint64((1 << 29) - 1)) << np.uint64(32))
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """Any 64-bit values modulo the prime, but for less than 8."""
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(61))
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime of reduced values, from those of their upper and lower halves."""
+    low = np.uint64((1 << 32) - 1)
+    a1, a0, b1, b0 = a >> np.uint64(32), a & low, b >> np.uint64(32), b & low
+    end = a0 * b0
+    product = _reduced(((a1 * b1) << np.uint64(3)) + _times_2_32(a1 * b0 + a0 * b1) + _reduced(end))
+    return product - (product >= np.uint64(_PRIME)) * np.uint64(_PRIME)
+
+
 def _grow_powers(n: int) -> None:
     global _powers, _inverses
-    if len(_powers) < n:
-        n = max(n, BLOCK_BYTES + 1)
-        steps = np.full(n, _BASE, np.uint64)
-        steps[0] = 1
-        _powers = np.cumprod(steps)
-        steps[1:] = _INVERSE
-        _inverses = np.cumprod(steps)
+    n = max(n, BLOCK_BYTES + 1)
+    while len(_powers) < n:
+        size = len(_powers)
+        _powers = np.concatenate([_powers, _product(_powers, np.uint64(pow(_BASE, size, _PRIME)))])
+        _inverses = np.concatenate([_inverses, _product(_inverses, np.uint64(pow(_BASE, -size, _PRIME)))])
 
 
 @dataclass
@@ -80,15 +101,23 @@ class TextBlock:
     def prefix_hashes(self, fold_case: bool = False) -> np.ndarray:
         """Running sums from which `span_hashes` reads the hash of any span."""
         _grow_powers(len(self.data) + 1)
-        table = _FOLDED_VALUES if fold_case else _BYTE_VALUES
+        table, low = _FOLDED_VALUES if fold_case else _BYTE_VALUES, np.uint64((1 << 32) - 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(table[self.data] * _powers[: len(self.data)], out=sums[1:])
+        for k in range(0, len(self.data), _CHUNK):
+            values = table[self.data[k : k + _CHUNK]]
+            powers = _powers[k : k + len(values)]
+            terms = _times_2_32(values * (powers >> np.uint64(32))) + values * (powers & low)
+            sums[k + 1 : k + 1 + len(values)] = _reduced(_times_2_32(np.cumsum(terms >> np.uint64(32))) + np.cumsum(terms & low) + sums[k])
         return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans; equal bytes give equal hashes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * _inverses[starts])
+    hashes = np.empty(len(starts), np.uint64)
+    for k in range(0, len(starts), _CHUNK):
+        start, end = starts[k : k + _CHUNK], ends[k : k + _CHUNK]
+        hashes[k : k + _CHUNK] = mix(_product(_reduced(sums[end] + np.uint64(2 * _PRIME) - sums[start]), _inverses[start]))
+    return hashes
 
 
 def window_hashes(words: np.ndarray, n: int) -> np.ndarray:

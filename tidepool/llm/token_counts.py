@@ -1,7 +1,7 @@
 """Token counts of whole texts, without shuffling their words.
 
-Words are looked up in two tiers. A small hash table with the lengths of the corpus's most
-frequent pieces is sent to every task once; what it lacks goes through the cache of the
+Words are looked up in two tiers. A small hash table with the lengths of frequent pieces, taken
+from a small sample of the texts, is sent to every task once; what it lacks goes through the cache of the
 Spark worker, which encodes each new piece once. Both only save work: every count is the
 tokenizer's own.
 
@@ -21,31 +21,20 @@ from tidepool.llm.text_blocks import TextBlock, span_hashes, text_blocks
 from tidepool.llm.tokens import FrequentPieces, column_type, encoder, piece_starts
 
 TABLE_PIECES = 1 << 15
-TASK_PIECES = 1 << 12
+# The frequent pieces are those of so many texts, none of them longer than this.
+SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 20_000
 
 
 def frequent_pieces(docs: DataFrame, tokenizer: str, pieces: int = TABLE_PIECES) -> FrequentPieces:
-    """The lengths of the most frequent pieces of the corpus, at most `pieces` of them.
-
-    Each task counts all its texts and hands on only its own most frequent pieces, so what is
-    merged is a few thousand rows a task."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        for block in text_blocks(batches):
-            starts = piece_starts(block)
-            ends = np.append(starts[1:], len(block.data))[: len(starts)]
-            _, first, times = np.unique(span_hashes(block.prefix_hashes(), starts, ends), return_index=True, return_counts=True)
-            top = np.argsort(-times, kind="stable")[:TASK_PIECES]
-            text = block.data.tobytes()
-            counts.update({text[starts[i] : ends[i]]: n for i, n in zip(first[top].tolist(), times[top].tolist())})
-            if len(counts) > 16 * TASK_PIECES:
-                counts = Counter(dict(counts.most_common(4 * TASK_PIECES)))
-        top = counts.most_common(TASK_PIECES)
-        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    top = [bytes(r.piece) for r in counted.orderBy(F.desc("n"), "piece").limit(pieces).collect()]
+    """The lengths of the most frequent pieces of a few documents, at most `pieces` of them. Which
+    documents these are affects only how often the table helps."""
+    sample = docs.select("text").filter(F.char_length("text") <= SAMPLE_CHARS).limit(SAMPLE_TEXTS).toArrow()
+    counts: Counter[bytes] = Counter()
+    for block in text_blocks(iter(sample.to_batches())):
+        starts = piece_starts(block)
+        text = block.data.tobytes()
+        counts.update(text[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(text)]))
+    top = [piece for piece, _ in counts.most_common(pieces)]
     data = np.frombuffer(b"".join(top), np.uint8)
     ends = np.cumsum([0, *map(len, top)])
     table = TextBlock(pa.record_batch([pa.array(range(len(top)))], ["piece"]), data, ends)

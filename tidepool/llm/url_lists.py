@@ -38,11 +38,12 @@ def site_names(url: Column) -> Column:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Adds to each capture (url, fetched_at) `listed_as`, the entries' sites that were listed when it
     was fetched, and `blocked`, whether there are any."""
-    visits = captures.select(F.col("url").alias("_url"), F.to_date("fetched_at").alias("_day")).filter("_url is not null and _day is not null").distinct()
-    named = visits.select("_url", "_day", F.explode(site_names(F.col("_url"))).alias("site"))
-    valid = list_intervals(entries)
-    hits = named.join(valid, (named["site"] == valid["site"]) & (named["_day"] >= valid["valid_from"]) & (valid["valid_to"].isNull() | (named["_day"] < valid["valid_to"])))
-    listed = hits.groupBy("_url", "_day").agg(F.array_sort(F.collect_set(named["site"])).alias("_sites"))
-    kept = captures.select(*(F.col(f"`{c}`") for c in captures.columns if c not in ("listed_as", "blocked")))
-    joined = kept.join(listed, (F.col("url") == F.col("_url")) & (F.to_date("fetched_at") == F.col("_day")), "left")
-    return joined.withColumn("listed_as", F.coalesce("_sites", F.array().cast("array<string>"))).withColumn("blocked", F.size("listed_as") > 0).drop("_url", "_day", "_sites")
+    day, kept = F.to_date("fetched_at"), [F.col(f"`{c}`") for c in captures.columns if c not in ("listed_as", "blocked")]
+    packed = captures.select(F.struct(*kept).alias("capture"), F.col("url").alias("visited"), day.alias("on_day"))
+    visits = packed.select("visited", "on_day").filter("visited is not null and on_day is not null").distinct()
+    named = visits.select("visited", "on_day", F.explode(site_names(F.col("visited"))).alias("name"))
+    holds = (F.col("on_day") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("on_day") < F.col("valid_to")))
+    hits = named.join(list_intervals(entries), (F.col("name") == F.col("site")) & holds)
+    listed = hits.groupBy("visited", "on_day").agg(F.array_sort(F.collect_set("name")).alias("names"))
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    return packed.join(listed, ["visited", "on_day"], "left").select("capture.*", names.alias("listed_as"), (F.size(names) > 0).alias("blocked"))
