@@ -19,17 +19,25 @@ from tidepool.llm.tokens import default_tokenizer
 from tidepool.sources.zones import shared_root, work_path
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with `_row`, a number of each row's own that is the same whenever they are read:
-    its file's number and its place in the file."""
+def _unused(docs: DataFrame, name: str) -> str:
+    """`name`, with as many underscores before it as it takes to be no column's name."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name = f"_{name}"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of each row's own that is the same whenever they are read (its file's
+    number and its place in the file), and the name of its column."""
+    row, file, place, number = (_unused(docs, name) for name in ("_row", "_file", "_place", "_number"))
     try:
-        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+        placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(place))
     except AnalysisException:  # not straight from Parquet files
         shared_root(docs.sparkSession)
-        return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    files = sorted(row[0] for row in placed.select("_file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
-    return placed.join(F.broadcast(numbers), "_file").select(*docs.columns, (F.shiftleft("_number", 40) + F.col("_place")).alias("_row"))
+        return docs.withColumn(row, F.monotonically_increasing_id()).checkpoint(), row
+    files = sorted(r[0] for r in placed.select(file).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), f"{number} long, {file} string")
+    return placed.join(F.broadcast(numbers), file).select(*docs.columns, (F.shiftleft(number, 40) + F.col(place)).alias(row)), row
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,13 +46,13 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    rows = _numbered(docs)
-    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    copies = groups.filter("not kept").select(F.col("doc_id").alias("_row"), "component_id").checkpoint()
-    members = copies.unionAll(copies.select(F.col("component_id").alias("_row"), "component_id").distinct())
-    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    first = members.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(by_id)["_row"].alias("_row"))
-    return rows.join(members.join(first, "_row", "left_anti"), "_row", "left_anti").select(*docs.columns)
+    rows, row = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    copies = groups.filter("not kept").select(F.col("doc_id").alias(row), "component_id").checkpoint()
+    members = copies.unionAll(copies.select(F.col("component_id").alias(row), "component_id").distinct())
+    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row)
+    first = members.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(by_id)[row].alias(row))
+    return rows.join(members.join(first, row, "left_anti").select(row), row, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,10 +61,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    rows = _numbered(docs)
-    found = phrase_index.find_items(phrase_index.build_index(rows.select(F.col("_row").alias("doc_id"), "text")), items)
-    contaminated = found.filter("size(matches) > 0").select(F.col("doc_id").alias("_row"))
-    return rows.join(contaminated, "_row", "left_anti").select(*docs.columns)
+    rows, row = _numbered(docs)
+    found = phrase_index.find_items(phrase_index.build_index(rows.select(F.col(row).alias("doc_id"), "text")), items)
+    contaminated = found.filter("size(matches) > 0").select(F.col("doc_id").alias(row))
+    return rows.join(contaminated, row, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
