@@ -28,9 +28,9 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 20_000
 def frequent_pieces(docs: DataFrame, tokenizer: str, pieces: int = TABLE_PIECES) -> FrequentPieces:
     """The lengths of the most frequent pieces of a few documents, at most `pieces` of them. Which
     documents these are affects only how often the table helps."""
-    sample = docs.select("text").filter(F.char_length("text") <= SAMPLE_CHARS).limit(SAMPLE_TEXTS).toArrow()
+    sample = docs.select("text").filter(F.char_length("text") <= SAMPLE_CHARS).limit(SAMPLE_TEXTS).collect()
     counts: Counter[bytes] = Counter()
-    for block in text_blocks(iter(sample.to_batches())):
+    for block in text_blocks(iter([pa.record_batch([pa.array([row.text for row in sample], pa.string())], ["text"])])):
         starts = piece_starts(block)
         text = block.data.tobytes()
         counts.update(text[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(text)]))
