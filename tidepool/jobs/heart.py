@@ -30,3 +30,7 @@ def heart_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def heart_disease_risk(spark: SparkSession, folder: str) -> DataFrame:
     return heart.disease_risk(patients(spark, folder))
+
+
+def heart_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return heart.correlations(patients(spark, folder))

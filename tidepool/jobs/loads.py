@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators.aggregate import shape
 from tidepool.plans import aviation as av
-from tidepool.plans import loads, raw_checks
+from tidepool.plans import loads, raw_checks, state_outlines
 from tidepool.plans import rental as rt
 from tidepool.plans.standing_reports import standing_reports
 from tidepool.sources.tables import read_table, read_text_table, table_path
@@ -31,6 +31,14 @@ def rental_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.rental_load(spark, listings, states)
 
 
+def rental_states_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the state outlines with their coordinates as numbers, then compare the state that each
+    listing names with those that its position lies in."""
+    outlines = loads.load_table(state_outlines.state_outlines(read_text_table(spark, folder, "state_georef", rt.STATE_COLUMNS)),
+                                loads.STATE_OUTLINES_TABLE, work_path(spark, "warehouse"))
+    return state_outlines.rental_states_by_position(read_text_table(spark, folder, "rental_listings", rt.LISTING_COLUMNS), outlines)
+
+
 def aviation_load_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """The aviation load from the extracts as published: ``;``-separated files named
     ``<table>.csv`` with their original headers."""

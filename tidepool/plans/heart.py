@@ -175,3 +175,21 @@ HEART_STATUS_SQL = " UNION ALL ".join(
        {f'COUNT(*) FILTER (WHERE {c} = 0)' if _TYPES[c] != 'string' else '0'} / COUNT(*) AS p_zero,
        COUNT(DISTINCT {f'CASE WHEN {_nan_sql(c)} THEN NULL ELSE {c} END' if c in _DOUBLES else c}) AS n_distinct
        FROM heart_patients""" for c in HEART_COLUMNS)
+
+
+def correlations(heart: DataFrame) -> DataFrame:
+    """Pearson correlation of every pair of clinical values, and of each with the disease (yes is 1, no 0), over the
+    patients who have both: variable_1, variable_2 (in table order), n_patients and correlation, NULL where
+    a value is the same for all of them. Pairs are summed up in each task before they are shuffled."""
+    names = [c for c in HEART_COLUMNS if c not in ("patient_id", "gender")]
+    disease = F.when(F.col(LABEL) == POSITIVE, 1.0).when(F.col(LABEL) == NEGATIVE, 0.0)
+    number = {c: disease if c == LABEL else F.col(c).cast("double") for c in names}
+    present = {c: F.when(F.abs(v) < float("inf"), v) for c, v in number.items()}  # NaN counts as more than infinity
+    pairs = [F.struct(F.lit(a).alias("variable_1"), F.lit(b).alias("variable_2"), present[a].alias("x"), present[b].alias("y"))
+             for i, a in enumerate(names) for b in names[i + 1:]]
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return heart.select(F.inline(F.array(*pairs))).groupBy("variable_1", "variable_2").agg(
+        F.count_if(both).alias("n_patients"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))

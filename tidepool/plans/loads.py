@@ -30,6 +30,7 @@ from tidepool.sources.zones import (
 MOVEMENT_TABLE = "aviacion_civil.aeropuerto_tabla"
 AIRPORT_TABLE = "aviacion_civil.aeropuerto_detalles_tabla"
 RENTAL_TABLE = "car_rental_db.car_rental_analytics"
+STATE_OUTLINES_TABLE = "car_rental_db.state_outlines"
 CURRENT_MOVEMENTS_TABLE = "aviacion_civil.movimientos_vigentes"
 DEPARTURE_BOARD_TABLE = "aviacion_civil.tablero_de_salidas"
 MOVEMENT_FILES = ("movements_2021", "movements_2022")
