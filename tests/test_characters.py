@@ -76,3 +76,10 @@ def test_hot_row_repeats_are_split(spark):
     out = replicate(df, "n", chunk=4)
     assert out.count() == 26
     assert out.where("k = 'hot'").count() == 25
+
+
+def test_height_of_the_most_frequent_name(spark):
+    people = spark.createDataFrame([("b", 1.0), ("a", None), ("a", 2.0), ("b", 3.0), (None, 4.0), (None, 4.0), (None, 4.0)], "name string, height double")
+    heights = lambda df: sorted((r.name or "", r.height or 0.0) for r in df.collect())
+    assert heights(ch.height_fix(people)) == [("", 4.0)] * 3 + [("a", 185.0)] * 2 + [("b", 1.0), ("b", 3.0)]
+    assert heights(ch.height_fix(people, "b", 7)) == [("", 4.0)] * 3 + [("a", 0.0), ("a", 2.0)] + [("b", 7.0)] * 2

@@ -29,7 +29,7 @@ NUMERIC_COLUMNS = ["height", "mass", "birth_year"]
 MISSING_MARKERS = ("NA", "")
 
 # Update and fill constants.
-HEIGHT_FIX_TARGET, HEIGHT_FIX_VALUE = "Darth Vader", 185
+HEIGHT_FIX_VALUE = 185
 GAP_FILLS = {"homeworld": "nulo_home", "species": "nulo_species"}
 CONSTANT_NAME, CONSTANT_VALUE = "nueva_variable", 999
 SHORT_BELOW, TALL_ABOVE = 150, 220
@@ -61,9 +61,12 @@ def hair_missing_flags(df: DataFrame) -> DataFrame:
     return with_flag(df.select("name", "hair_color"), "hair_missing", F.col("hair_color").isNull())
 
 
-def height_fix(df: DataFrame, target: str = HEIGHT_FIX_TARGET, value: float = HEIGHT_FIX_VALUE) -> DataFrame:
-    """Set the height of the characters named exactly ``target``."""
-    return update_where(df, F.col("name") == target, "height", value)
+def height_fix(df: DataFrame, target: str | None = None, value: float = HEIGHT_FIX_VALUE) -> DataFrame:
+    """Set the height of the characters named exactly ``target``; by default the name that
+    most characters have (of several, the first by code point)."""
+    names = df.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    name = F.lit(target) if target is not None else names.orderBy(F.desc("n"), "name").limit(1).select("name").scalar()
+    return update_where(df, F.col("name") == name, "height", value)
 
 
 def extreme_heights(df: DataFrame, low: float = SHORT_BELOW, high: float = TALL_ABOVE) -> DataFrame:
@@ -158,7 +161,7 @@ CHARACTERS_UPPER_NAMES_SQL = f"{_WITH_TYPED} SELECT " + ", ".join(
 CHARACTERS_WITH_CONSTANT_SQL = f"{_WITH_TYPED} SELECT *, CAST(999 AS BIGINT) AS nueva_variable FROM t"
 HAIR_MISSING_FLAGS_SQL = f"{_WITH_TYPED} SELECT name, hair_color, hair_color IS NULL AS hair_missing FROM t"
 CHARACTER_HEIGHT_FIX_SQL = f"""{_WITH_TYPED}
-SELECT * REPLACE (CASE WHEN name = 'Darth Vader' THEN 185.0 ELSE height END AS height) FROM t"""
+SELECT * REPLACE (CASE WHEN name = (SELECT name FROM t WHERE name IS NOT NULL GROUP BY name ORDER BY COUNT(*) DESC, name LIMIT 1) THEN 185.0 ELSE height END AS height) FROM t"""
 EXTREME_HEIGHT_CHARACTERS_SQL = f"{_WITH_TYPED} SELECT * FROM t WHERE height < 150 OR height > 220"
 CHARACTERS_MISSING_HAIR_SQL = f"{_WITH_TYPED} SELECT * FROM t WHERE hair_color IS NULL"
 FILL_CHARACTER_GAPS_SQL = f"""{_WITH_TYPED}
