@@ -1,4 +1,4 @@
-"""Writes a corpus as matrices of token ids, ready for a training loop to map into memory.
+"""Writes a corpus as matrices of token ids, ready for a training loop.
 
 Each task tokenizes its documents, cuts overlong ones without loss and packs the pieces by
 best fit, largest first, into rows of `capacity` ids. An output row is one row of the matrix:
