@@ -7,9 +7,9 @@
 3. In each candidate group all pairs are compared on their full shingle sets, and documents
    that share at least `similarity` of their union are linked.
 
-Buckets and groups of any size are split into blocks, and every two blocks meet in some task,
-so no task holds more than two blocks; each returns only enough links to connect what belongs
-together, never all pairs. With 40 bands of 5 values, two documents that share 75 % of their
+Buckets and groups of any size are split into blocks, and no task holds more than two of them at
+once; each returns only enough links to connect what belongs together, never all pairs. Of a
+large group, only documents that its blocks leave unconnected are compared with all others. With 40 bands of 5 values, two documents that share 75 % of their
 shingles miss each other with a probability of 0.00002, and less if they share more.
 
 A null or empty text has no shingles and is linked with nothing, nor is a row without an id.
@@ -18,11 +18,11 @@ Rows that repeat an id count as one document, linked with all that any of them i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tidepool.llm.components import connected_components
 from tidepool.llm.sketches import fast_sketches
@@ -74,15 +74,36 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
-def _meeting_places(rows: DataFrame, key: str) -> DataFrame:
-    """Adds the column `place`, such that all rows with the same key meet pairwise in some place and
-    none holds more than about two blocks of rows. Rows alone with their key are dropped."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_size")).filter("_size > 1")
-    blocks = F.ceil(F.col("_size") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), blocks).cast("int")
-    others: Column = F.when(blocks == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), blocks - 1), own))
-    spread = rows.join(sizes, key).select(*rows.columns, own.alias("_own"), F.explode(others).alias("_other"))
-    return spread.select(*rows.columns, F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other")).alias("place"))
+def _links_within(rows: DataFrame, key: str, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links between similar rows (doc_id, key) of the same key, enough to connect all that belong together.
+    `compare` takes rows (doc_id, place) and links the similar ones of each place.
+
+    First, a key's rows are split into blocks in two ways. Rows that are mostly alike then form one part, as
+    the blocks of one way join those of the other, and each row was sent only twice. Rows outside their key's
+    largest part then meet all others of the key, in pairs of blocks."""
+    block = lambda turn, blocks: F.pmod(F.xxhash64("doc_id", F.lit(turn)), blocks)
+    place = lambda *at: F.xxhash64(key, *(F.lit(x) if isinstance(x, int) else x for x in at))
+    meet = lambda met, places: compare(met.select("doc_id", F.explode(places).alias("place"))).checkpoint()
+
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_size")).filter("_size > 1").checkpoint()
+    blocks = F.ceil(F.col("_size") / BLOCK_ROWS)
+    twice = F.array(place(1, block(1, blocks)), place(2, block(2, blocks)))
+    links = meet(rows.join(sizes, key), F.when(blocks == 1, F.array(place(0))).otherwise(twice))
+    large = sizes.filter(F.col("_size") > BLOCK_ROWS).select(key)
+    if large.isEmpty():
+        return links
+
+    roots = connected_components(links).select(F.col("id").alias("doc_id"), F.col("root").alias("_root"))
+    parted = rows.join(large, key).join(roots, "doc_id", "left").select("doc_id", key, F.coalesce("_root", "doc_id").alias("_part"))
+    parts = parted.groupBy(key, "_part").agg(F.count("*").alias("_rows"))
+    split = parts.groupBy(key).agg(F.max(F.struct("_rows", "_part")).alias("_most"), F.sum("_rows").alias("_size")).filter("_size > _most._rows")
+    inner, outer = F.ceil(F.col("_most._rows") / BLOCK_ROWS), F.ceil((F.col("_size") - F.col("_most._rows")) / BLOCK_ROWS)
+    every = lambda blocks: F.sequence(F.lit(0).cast("long"), blocks - 1)
+    own = block(3, outer)
+    with_inner = F.transform(every(inner), lambda k: place(3, k, own))
+    with_outer = F.transform(F.array_remove(every(outer), own), lambda k: place(4, F.least(k, own), F.greatest(k, own)))
+    places = F.when(F.col("_part") == F.col("_most._part"), F.transform(every(outer), lambda k: place(3, block(3, inner), k)))
+    return links.unionAll(meet(parted.join(split, key), places.otherwise(F.concat(with_inner, with_outer))))
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -159,15 +180,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared_root(docs.sparkSession)
     sketched = _sketches(docs).checkpoint()
     filled = sketched.filter("n_shingles > 0 and doc_id is not null")
-    equal = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
-    copies = filled.select("doc_id", "set_a", "set_b").join(equal, ["set_a", "set_b"]).select("doc_id", "first_id").checkpoint()
-    first = filled.join(copies.filter("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch", "bands")
+    equal = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("_size")).checkpoint()
+    first = filled.join(equal.select("set_a", "set_b", F.col("first_id").alias("doc_id")), ["set_a", "set_b", "doc_id"], "left_semi").select("doc_id", "sketch", "bands")
 
-    # Documents that share a bucket, and of these the ones whose sketches are similar.
-    buckets = first.select("doc_id", F.explode("bands").alias("band")).distinct()
-    met = _meeting_places(buckets, "band").join(first.select("doc_id", "sketch"), "doc_id").select("doc_id", "sketch", "place")
-    groups = connected_components(_links(met, _similar_sketches))
-    members = groups.unionAll(groups.select(F.col("root").alias("id"), "root").distinct()).withColumnRenamed("id", "doc_id")
+    def similar_sketches(met: DataFrame) -> DataFrame:
+        return _links(met.join(first.select("doc_id", "sketch"), "doc_id"), _similar_sketches)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -175,9 +192,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             sets = [items[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), block.rows.column("place"), pa.array(sets, pa.binary())], ["doc_id", "place", "shingles"])
 
-    texts = _meeting_places(members, "root").join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "place", "text")
-    sets = texts.mapInArrow(shingle, f"{column_type('doc_id', docs.schema)}, place long, shingles binary")
-    similar = _links(sets, _similar_sets)
-    roots = connected_components(similar.unionAll(copies.filter("doc_id != first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))))
-    out = sketched.select("doc_id", "n_shingles").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    return out.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.col("root").isNull().alias("kept"))
+    def similar_sets(met: DataFrame) -> DataFrame:
+        texts = met.join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "place", "text")
+        return _links(texts.mapInArrow(shingle, f"{column_type('doc_id', docs.schema)}, place long, shingles binary"), _similar_sets)
+
+    # Documents that share a bucket, and of these the ones whose sketches are similar.
+    buckets = first.select("doc_id", F.explode("bands").alias("band")).distinct()
+    groups = connected_components(_links_within(buckets, "band", similar_sketches))
+    members = groups.unionAll(groups.select(F.col("root").alias("id"), "root").distinct()).withColumnRenamed("id", "doc_id")
+    similar = _links_within(members, "root", similar_sets)
+
+    # Copies follow the first document with their set; an id with several texts connects what they belong to.
+    copies = filled.join(equal.filter("_size > 1"), ["set_a", "set_b"], "left").select("doc_id", F.coalesce("first_id", "doc_id").alias("first_id"))
+    follows = copies.groupBy("doc_id").agg(F.min("first_id").alias("first_id"), F.max("first_id").alias("_last")).checkpoint()
+    several = copies.join(follows.filter("first_id < _last").select("doc_id", F.col("first_id").alias("a")), "doc_id").select("a", F.col("first_id").alias("b"))
+    roots = connected_components(similar.unionAll(several)).withColumnRenamed("id", "first_id")
+    found = follows.join(roots, "first_id", "left").select("doc_id", F.coalesce("root", "first_id").alias("component_id"))
+    out = sketched.select("doc_id", "n_shingles").join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
