@@ -77,6 +77,21 @@ def test_near_duplicates_of_a_large_family(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_near_duplicates_that_only_neighbours_connect(spark, monkeypatch):
+    """In two long chains every document is similar to the ones next to it alone, wherever the blocks are cut."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 4)
+    rows = [(2 * i + k, " ".join(f"{chain}{w}" for w in range(10 * i, 10 * i + 100))) for i in range(40) for k, chain in enumerate("ab")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id % 2, r.component_id) for r in got} == {(0, 0), (1, 1)}
+
+
+def test_an_id_with_two_texts_connects_the_copies_of_both(spark):
+    one, other = "one text of some six words", "and another one that differs"
+    docs = spark.createDataFrame([(7, one), (7, other), (3, one), (9, other), (9, other), (8, "unlike them all")], "doc_id int, text string")
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got) == [(3, 3, True), (7, 3, False), (7, 3, False), (8, 8, True), (9, 3, False), (9, 3, False)]
+
+
 def test_repeats_match_a_plain_scan(corpus, nothing, without_id, monkeypatch):
     seen, wanted = set(), {}
     for doc_id, text in sorted(ROWS):
@@ -147,6 +162,23 @@ def test_rule_counts_match_plain_counts(spark, corpus, nothing):
     assert quality_rules.apply_quality_rules(corpus, unfitted).where("kept = base_failed").count() == 0
 
 
+def test_documents_that_are_odd_only_in_combination(spark):
+    """Bad documents have rather many marks, digits, capitals and symbols at once; good ones have as many of each, but not of all."""
+    chance = np.random.default_rng(5)
+    bad = [i % 50 == 0 for i in range(1000)]
+
+    def text(odd: bool) -> str:
+        counts = np.full(4, 30) if odd else chance.normal(20, 4, 4).round().clip(0, 60).astype(int)
+        extra = ["".join(c for c, n in zip("!7Q#", counts) if k < n) for k in range(100)]
+        return " ".join(chr(97 + k % 26) + chr(97 + k // 26) + "word"[len(e) :] + e for k, e in enumerate(extra))
+
+    rows = [(i, text(odd), int(not odd)) for i, odd in enumerate(bad)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    rules = quality_rules.fit_quality_rules(docs, docs)
+    rejected = [bad[r.doc_id] for r in quality_rules.apply_quality_rules(docs, rules).filter("not base_failed and not kept").collect()]
+    assert sum(rejected) == sum(bad) and len(rejected) - sum(bad) <= 10
+
+
 def _ids(tokenizer: str) -> dict[int, list[int]]:
     encode = Tokenizer.from_file(tokenizer).encode
     return {d: encode(t, add_special_tokens=False).ids for d, t in ROWS}

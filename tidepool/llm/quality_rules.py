@@ -2,8 +2,10 @@
 
 Every document gets a few statistics that quality rules are usually written on: its length,
 word lengths, symbols, repeated lines and repeated passages. Instead of a hand-set limit per
-statistic, an isolation forest scores how quickly random splits set a document's value apart
-from ordinary ones, and labelled documents fix the score beyond which it is rejected.
+statistic, isolation forests score how quickly random splits set a document apart from ordinary
+ones, and labelled documents fix the score beyond which it is rejected. A forest for each
+statistic finds the values that are odd by themselves. Of the documents that these leave, one
+forest on all statistics finds those that are odd in their combination.
 
 The forests and their limits are fitted on at most `sample_rows` labelled documents, which are
 chosen by a hash of their id. All documents are scored.
@@ -155,19 +157,25 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.feature) / max(float(_mean_path(self.sample)), 1.0))
 
 
+def _scores(forest: IsolationForest, rows: np.ndarray) -> np.ndarray:
+    if rows.shape[1] > 1:
+        return forest.score(rows)
+    distinct, back = np.unique(rows, return_inverse=True)
+    return forest.score(distinct[:, None])[back.ravel()]
+
+
 @dataclass
 class QualityRules:
-    """For each statistic that tells bad documents from good ones: its forest and the score
+    """Forests that tell bad documents from good ones: the statistics that each sees, and the score
     above which a document is rejected."""
 
-    forests: list[tuple[int, IsolationForest, float]]
+    forests: list[tuple[list[int], IsolationForest, float]]
 
     def excess(self, statistics: dict[str, np.ndarray]) -> np.ndarray:
-        """How far the most suspicious statistic of each document is above its limit; up to 0 is fine."""
+        """How far each document's highest score is above its forest's limit; up to 0 is fine."""
         values, worst = features(statistics), np.full(len(statistics["n_words"]), -1.0)
-        for column, forest, limit in self.forests:
-            distinct, back = np.unique(values[:, column], return_inverse=True)
-            worst = np.maximum(worst, forest.score(distinct[:, None])[back] - limit)
+        for columns, forest, limit in self.forests:
+            worst = np.maximum(worst, _scores(forest, values[:, columns]) - limit)
         return worst
 
 
@@ -191,8 +199,8 @@ def _base_failed(s: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def fit_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, keep_share: float = 0.995) -> QualityRules:
-    """Fits a forest for each statistic on sampled labelled documents, and its limit on their labels.
-    A statistic on which anomalies are not mostly bad documents is left out."""
+    """Fits a forest on each statistic, and one on all of them, to sampled labelled documents, and their
+    limits to the labels. A forest whose anomalies are not mostly bad documents is left out."""
     chosen = (labels.filter("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("_good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "_good").limit(sample_rows))
     names = [*_COUNTS, *_SHAPE]
@@ -209,18 +217,24 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 800
     order = np.lexsort(values.T)  # the same forest whatever order the rows arrive in
     good, values = good[order], values[order]
     forests = []
-    for column in range(values.shape[1] if len(values) else 0):
-        forest = IsolationForest.fit(values[:, [column]])
-        limit = calibrate(forest.score(values[:, [column]]), good, keep_share)
+    left, every = np.ones(len(values), bool), list(range(values.shape[1]))
+    for columns in [*([c] for c in every), every]:
+        judged = left if columns == every else np.ones(len(values), bool)
+        if not judged.any():
+            continue
+        forest = IsolationForest.fit(values[judged][:, columns])
+        scores = _scores(forest, values[:, columns])
+        limit = calibrate(scores[judged], good[judged], keep_share)
+        left &= scores <= limit
         if limit < math.inf:
-            forests.append((column, forest, limit))
+            forests.append((columns, forest, limit))
     return QualityRules(forests)
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per document: doc_id, its rule counts, `base_failed`, `anomaly` (how far its
-    oddest statistic is above the limit) and `kept`. A document is kept if it passes the base rules (at least 20 words, at most 30 %
-    of them in repeated 8-word passages) and no statistic is above its limit."""
+    """Per document: doc_id, its rule counts, `base_failed`, `anomaly` (how far its highest
+    score is above the limit) and `kept`. A document is kept if it passes the base rules (at least 20 words,
+    at most 30 % of them in repeated 8-word passages) and no forest scores it above its limit."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
