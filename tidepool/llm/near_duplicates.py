@@ -78,17 +78,18 @@ def _links_within(rows: DataFrame, key: str, compare: Callable[[DataFrame], Data
     """Links between similar rows (doc_id, key) of the same key, enough to connect all that belong together.
     `compare` takes rows (doc_id, place) and links the similar ones of each place.
 
-    First, a key's rows are split into blocks in two ways. Rows that are mostly alike then form one part, as
-    the blocks of one way join those of the other, and each row was sent only twice. Rows outside their key's
-    largest part then meet all others of the key, in pairs of blocks."""
+    First, a key's rows are split into blocks, each with the key's first row as well. Rows that are mostly
+    alike then form one part around that row, and every other row was sent only once. Rows outside their
+    key's largest part then meet all others of the key, in pairs of blocks."""
     block = lambda turn, blocks: F.pmod(F.xxhash64("doc_id", F.lit(turn)), blocks)
     place = lambda *at: F.xxhash64(key, *(F.lit(x) if isinstance(x, int) else x for x in at))
-    meet = lambda met, places: compare(met.select("doc_id", F.explode(places).alias("place"))).checkpoint()
+    every = lambda blocks: F.sequence(F.lit(0).cast("long"), blocks - 1)
+    meet = lambda met, places: compare(met.select("doc_id", F.explode(places).alias("place"))).distinct().checkpoint()
 
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_size")).filter("_size > 1").checkpoint()
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"), F.min("doc_id").alias("_first")).filter("_size > 1").checkpoint()
     blocks = F.ceil(F.col("_size") / BLOCK_ROWS)
-    twice = F.array(place(1, block(1, blocks)), place(2, block(2, blocks)))
-    links = meet(rows.join(sizes, key), F.when(blocks == 1, F.array(place(0))).otherwise(twice))
+    everywhere = F.transform(every(blocks), lambda k: place(1, k))
+    links = meet(rows.join(sizes, key), F.when(F.col("doc_id") == F.col("_first"), everywhere).otherwise(F.array(place(1, block(1, blocks)))))
     large = sizes.filter(F.col("_size") > BLOCK_ROWS).select(key)
     if large.isEmpty():
         return links
@@ -98,7 +99,6 @@ def _links_within(rows: DataFrame, key: str, compare: Callable[[DataFrame], Data
     parts = parted.groupBy(key, "_part").agg(F.count("*").alias("_rows"))
     split = parts.groupBy(key).agg(F.max(F.struct("_rows", "_part")).alias("_most"), F.sum("_rows").alias("_size")).filter("_size > _most._rows")
     inner, outer = F.ceil(F.col("_most._rows") / BLOCK_ROWS), F.ceil((F.col("_size") - F.col("_most._rows")) / BLOCK_ROWS)
-    every = lambda blocks: F.sequence(F.lit(0).cast("long"), blocks - 1)
     own = block(3, outer)
     with_inner = F.transform(every(inner), lambda k: place(3, k, own))
     with_outer = F.transform(F.array_remove(every(outer), own), lambda k: place(4, F.least(k, own), F.greatest(k, own)))
@@ -144,7 +144,7 @@ def _links(rows: DataFrame, compare) -> DataFrame:
                 yield _spanning_links(table["doc_id"], compare(table))
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.repartition("place").sortWithinPartitions("place").mapInArrow(link, f"a {kind}, b {kind}")
+    return rows.repartition("place").sortWithinPartitions("place", "doc_id").mapInArrow(link, f"a {kind}, b {kind}")
 
 
 def _similar_sketches(table: pa.Table) -> np.ndarray:
@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = _sketches(docs).checkpoint()
     filled = sketched.filter("n_shingles > 0 and doc_id is not null")
     equal = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("_size")).checkpoint()
-    first = filled.join(equal.select("set_a", "set_b", F.col("first_id").alias("doc_id")), ["set_a", "set_b", "doc_id"], "left_semi").select("doc_id", "sketch", "bands")
+    first = filled.join(equal.select("set_a", "set_b", F.col("first_id").alias("doc_id")), ["set_a", "set_b", "doc_id"], "left_semi")
+    first = first.dropDuplicates(["set_a", "set_b", "doc_id"]).select("doc_id", "sketch", "bands").checkpoint()
 
     def similar_sketches(met: DataFrame) -> DataFrame:
         return _links(met.join(first.select("doc_id", "sketch"), "doc_id"), _similar_sketches)
@@ -197,7 +198,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return _links(texts.mapInArrow(shingle, f"{column_type('doc_id', docs.schema)}, place long, shingles binary"), _similar_sets)
 
     # Documents that share a bucket, and of these the ones whose sketches are similar.
-    buckets = first.select("doc_id", F.explode("bands").alias("band")).distinct()
+    buckets = first.select("doc_id", F.explode("bands").alias("band"))
     groups = connected_components(_links_within(buckets, "band", similar_sketches))
     members = groups.unionAll(groups.select(F.col("root").alias("id"), "root").distinct()).withColumnRenamed("id", "doc_id")
     similar = _links_within(members, "root", similar_sets)
