@@ -36,6 +36,8 @@ BANDS, BAND_VALUES = 40, 5
 #: Sketches of documents at the similarity wanted fall this far below it once in a million cases.
 SKETCH_MARGIN = 0.15
 BLOCK_ROWS = 512
+#: Up to so many rows that meet again are sent to the texts, instead of shuffling all texts once more.
+SENT_ROWS = 500_000
 
 
 def shingle_sets(block: TextBlock, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -84,12 +86,13 @@ def _links_within(rows: DataFrame, key: str, compare: Callable[[DataFrame], Data
     block = lambda turn, blocks: F.pmod(F.xxhash64("doc_id", F.lit(turn)), blocks)
     place = lambda *at: F.xxhash64(key, *(F.lit(x) if isinstance(x, int) else x for x in at))
     every = lambda blocks: F.sequence(F.lit(0).cast("long"), blocks - 1)
-    meet = lambda met, places: compare(met.select("doc_id", F.explode(places).alias("place"))).distinct().checkpoint()
+    placed = lambda met, places: met.select("doc_id", F.explode(places).alias("place"))
 
     sizes = rows.groupBy(key).agg(F.count("*").alias("_size"), F.min("doc_id").alias("_first")).filter("_size > 1").checkpoint()
     blocks = F.ceil(F.col("_size") / BLOCK_ROWS)
     everywhere = F.transform(every(blocks), lambda k: place(1, k))
-    links = meet(rows.join(sizes, key), F.when(F.col("doc_id") == F.col("_first"), everywhere).otherwise(F.array(place(1, block(1, blocks)))))
+    once = F.when(F.col("doc_id") == F.col("_first"), everywhere).otherwise(F.array(place(1, block(1, blocks))))
+    links = compare(placed(rows.join(sizes, key), once)).distinct().checkpoint()
     large = sizes.filter(F.col("_size") > BLOCK_ROWS).select(key)
     if large.isEmpty():
         return links
@@ -103,7 +106,8 @@ def _links_within(rows: DataFrame, key: str, compare: Callable[[DataFrame], Data
     with_inner = F.transform(every(inner), lambda k: place(3, k, own))
     with_outer = F.transform(F.array_remove(every(outer), own), lambda k: place(4, F.least(k, own), F.greatest(k, own)))
     places = F.when(F.col("_part") == F.col("_most._part"), F.transform(every(outer), lambda k: place(3, block(3, inner), k)))
-    return links.unionAll(meet(parted.join(split, key), places.otherwise(F.concat(with_inner, with_outer))))
+    again = placed(parted.join(split, key), places.otherwise(F.concat(with_inner, with_outer))).checkpoint()
+    return links.unionAll(compare(F.broadcast(again) if again.count() <= SENT_ROWS else again).distinct())
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
