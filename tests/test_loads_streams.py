@@ -74,6 +74,18 @@ def test_append_skips_loaded_files_and_partial_writes(spark, scratch, odd):
     assert_same(final, loads.INGEST_MOVEMENT_FILES_SQL, odd)
 
 
+def test_landed_files_are_written_without_sorting_them(spark, scratch, small, monkeypatch):
+    # A partitioned write sorts all rows of a task in memory. The file's name is made up for the test.
+    monkeypatch.delattr("pyspark.sql.DataFrameWriter.partitionBy")
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    landed = os.path.join(landing, "été 2021=a.parquet")
+    shutil.copy(os.path.join(small, "movements_2021.parquet"), landed)
+    n = spark.read.parquet(landed).count()
+    for ingest in (loads.ingest_replace, loads.ingest_append):
+        out = ingest(spark, [landed], os.path.join(landing, ingest.__name__), av.MOVEMENT_COLUMNS)
+        assert [tuple(r) for r in out.groupBy("source_file").count().collect()] == [("été 2021=a", n)]
+
+
 def test_append_job_matches_ingest(spark, odd):
     assert_same(jobs.append_movement_files(spark, odd), loads.INGEST_MOVEMENT_FILES_SQL, odd)
     assert_same(jobs.append_movement_files(spark, odd), loads.INGEST_MOVEMENT_FILES_SQL, odd)

@@ -24,7 +24,7 @@ from tidepool.sources.delimited import TABLE_CSV_OPTIONS, escape_lines, read_del
 from tidepool.sources.tables import require_columns
 from tidepool.sources.zones import (
     append_files, current_snapshot, loaded_files, publish_snapshot, read_appended_zone, read_zone_snapshot,
-    replace_zone, tag_source_file, work_path,
+    replace_zone, work_path,
 )
 
 MOVEMENT_TABLE = "aviacion_civil.aeropuerto_tabla"
@@ -128,9 +128,7 @@ def ingest_replace(spark: SparkSession, files: list[str], zone: str, columns: li
     """Replace the raw zone with every row of the landed ``files``, all columns
     as text plus ``source_file``. The zone switches to the new content in one
     step; rows of files no longer landed disappear."""
-    text = read_landed(spark, files, columns, fmt, sep)
-    tagged = tag_source_file(text, files)
-    replace_zone(tagged, zone)
+    replace_zone([(_stem(f), read_landed(spark, [f], columns, fmt, sep)) for f in files], zone)
     return read_zone_snapshot(spark, zone, columns)
 
 
@@ -138,12 +136,11 @@ def ingest_append(spark: SparkSession, files: list[str], zone: str, columns: lis
                   fmt: str = "parquet", sep: str = ";") -> DataFrame:
     """Add landed Parquet files to the raw zone, skipping files whose name
     (without extension) is already there; rows keep every column as text plus
-    ``source_file``. New files are written in one job and published one rename
+    ``source_file``. New files are written first and then published one rename
     per file, so a stopped run never leaves a file partly or doubly loaded."""
     done = loaded_files(spark, zone)
-    fresh = list({_stem(f): f for f in reversed(files) if _stem(f) not in done}.values())
-    if fresh:
-        append_files(tag_source_file(read_landed(spark, fresh, columns, fmt, sep), fresh), zone)
+    fresh = {_stem(f): f for f in reversed(files) if _stem(f) not in done}
+    append_files([(name, read_landed(spark, [f], columns, fmt, sep)) for name, f in fresh.items()], zone)
     return read_appended_zone(spark, zone, columns)
 
 

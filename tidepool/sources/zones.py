@@ -15,10 +15,9 @@ from __future__ import annotations
 import time
 import re
 import uuid
-from urllib.parse import quote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 SNAPSHOT_PREFIX = "snapshot-"
@@ -109,6 +108,10 @@ def publish_snapshot(df: DataFrame, root: str, fmt: str = "parquet",
     run = _run_id()
     staging = f"{root.rstrip('/')}/_staging-{run}"
     _write(df, staging, fmt, options, partition_by)
+    return _publish_staged(spark, staging, root, run)
+
+
+def _publish_staged(spark: SparkSession, staging: str, root: str, run: str) -> str:
     names = [n for n in list_names(spark, root) if n.startswith(SNAPSHOT_PREFIX)]
     sequence = 1 + max((int(n.split("-")[1]) for n in names), default=0)
     target = f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{sequence:012d}-{time.time_ns()}-{run}"
@@ -130,19 +133,26 @@ def read_current(spark: SparkSession, root: str, schema: StructType | str | None
 
 # ---------------------------------------------------------------- raw zones
 
-def tag_source_file(df: DataFrame, landed: list[str]) -> DataFrame:
-    """Add ``source_file``: the name, without extension, of the landed file or folder of
-    part files each row was read from."""
-    folders = sorted({quote(f.rstrip("/").rsplit("/", 2)[-2]) if "/" in f.rstrip("/") else "" for f in landed})
-    inside = f"(?:{'|'.join(map(re.escape, folders))})"
-    name = F.regexp_extract(F.col("_metadata.file_path"), rf"^.*/{inside}/([^/]+)(?:/.*)?$", 1)
-    return df.withColumn(FILE_PARTITION, F.regexp_extract(F.url_decode(name), r"^(.*?)(\.[^.]*)?$", 1))
+# Characters that a partition folder's name can't hold as they are.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
+def _write_files(landed: list[tuple[str, DataFrame]], staging: str) -> None:
+    """Write the rows of each landed file into a ``source_file`` folder of its own. A write
+    per file streams its rows; one partitioned write would first sort all rows of a task
+    by file, in memory."""
+    for name, rows in landed:
+        folder = _ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", name)
+        rows.write.mode("append").parquet(f"{staging}/{FILE_PARTITION}={folder}")
 
-def replace_zone(df_with_source: DataFrame, zone: str) -> str:
-    """Replace the whole raw zone with ``df_with_source`` (rows tagged with
-    ``source_file``) as one atomically published snapshot."""
-    return publish_snapshot(df_with_source, zone, partition_by=[FILE_PARTITION])
+
+def replace_zone(landed: list[tuple[str, DataFrame]], zone: str) -> str:
+    """Replace the whole raw zone with the given files (name and rows of each) as one
+    atomically published snapshot."""
+    run = _run_id()
+    staging = f"{zone.rstrip('/')}/_staging-{run}"
+    _write_files(landed, staging)
+    return _publish_staged(landed[0][1].sparkSession, staging, zone, run)
 
 
 def read_zone_snapshot(spark: SparkSession, zone: str, text_columns: list[str]) -> DataFrame | None:
@@ -157,18 +167,18 @@ def loaded_files(spark: SparkSession, zone: str) -> set[str]:
     return {n[len(prefix):] for n in list_names(spark, zone) if n.startswith(prefix)}
 
 
-def append_files(df_with_source: DataFrame, zone: str) -> list[str]:
-    """Add landed files to an appendable raw zone. ``df_with_source`` holds the
-    rows of the newly landed files tagged with ``source_file``; files whose name
-    is already in the zone are skipped. All new files are written in one job to
-    a hidden staging folder, partitioned by file, and each file's folder is then
-    published with its own rename, so every file is loaded exactly once even if
-    the run stops and is restarted. Returns the names added."""
-    spark = df_with_source.sparkSession
+def append_files(landed: list[tuple[str, DataFrame]], zone: str) -> list[str]:
+    """Add landed files (name and rows of each) to an appendable raw zone; files whose
+    name is already in the zone and files without rows are skipped. All new files are
+    written to a hidden staging folder, and each file's folder is then published with
+    its own rename, so every file is loaded exactly once even if the run stops and is
+    restarted. Returns the names added."""
+    if not landed:
+        return []
+    spark = landed[0][1].sparkSession
     done = loaded_files(spark, zone)
-    fresh = df_with_source.where(~F.col(FILE_PARTITION).isin(list(done))) if done else df_with_source
     staging = f"{zone.rstrip('/')}/_staging-{_run_id()}"
-    _write(fresh, staging, "parquet", None, [FILE_PARTITION])
+    _write_files([(name, rows) for name, rows in landed if name not in done and not rows.isEmpty()], staging)
     added = []
     prefix = FILE_PARTITION + "="
     for entry in list_names(spark, staging):
