@@ -178,3 +178,20 @@ def test_reports_over_no_matching_rows(spark):
     flights = av.clean_flights(_movements(spark, [_move(tipo="Aterrizaje")]))
     assert av.departures_in_period(flights).first().total_vuelos == 0
     assert av.airline_passengers(flights).first().total_pasajeros is None
+
+
+def _plan(df, capsys) -> str:
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_movements_are_not_held_in_memory_before_their_shuffle(spark, small, capsys):
+    for job in (jobs.clean_flights, jobs.repeated_movements):
+        scan = _plan(job(spark, small), capsys).split("Exchange")[-1]
+        assert "Scan" in scan and "Aggregate" not in scan
+
+
+def test_republished_movements_are_shuffled_and_sorted_once(spark, small, capsys):
+    plan = _plan(jobs.republished_movement_changes(spark, small), capsys)
+    assert plan.count("Exchange hashpartitioning(fecha") == plan.count("Exchange") - 1 == 1
+    assert plan.count("- Sort [") == 1

@@ -12,7 +12,7 @@ Each report's result is also stated in DuckDB SQL over the raw tables (the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.casts import decimal_to_float, integer_part, parse_day_first_date
@@ -75,6 +75,13 @@ def stack_extracts(*extracts: DataFrame) -> DataFrame:
     return combine(*[e.select(*MOVEMENT_COLUMNS) for e in extracts])
 
 
+def _meet(movements: DataFrame, *columns: str) -> DataFrame:
+    """Bring movements that are equal in ``columns`` (all by default) into one partition, for
+    comparing them there. Few movements have copies, so merging copies before the shuffle
+    would hold nearly all rows of a task in memory and spill them, and save little."""
+    return movements.repartition(*(columns or movements.columns))
+
+
 # How the loads read dates and numbers; what these give NULL for is unusable.
 MOVEMENT_CASTS = {"fecha": parse_day_first_date, "pasajeros": integer_part}
 AIRPORT_CASTS = dict.fromkeys(["elev", "distancia_ref"], lambda c: decimal_to_float(c, "float"))
@@ -108,8 +115,8 @@ def clean_flights(*extracts: DataFrame, start: str = STUDY_START, end: str = STU
     keep domestic movements of the period.
 
     The period and classification filters are functions of the raw columns, so
-    Spark applies them below the distinct and only candidate rows are shuffled."""
-    distinct_raw = combine(*[e.select(*MOVEMENT_COLUMNS) for e in extracts], distinct=True)
+    Spark applies them before the shuffle and only candidate rows are shuffled."""
+    distinct_raw = distinct_rows(_meet(stack_extracts(*extracts)))
     # Typing keeps every column but the quality grade.
     return keep_study_rows(type_movements(distinct_raw, unreported), start, end)
 
@@ -121,7 +128,7 @@ FLIGHT_IDENTITY = [c for c in FLIGHT_COLUMNS if c != "pasajeros"]
 def movement_versions(extract: DataFrame) -> DataFrame:
     """The distinct clean movements of one extract. Rows that differ only in their
     quality grade are one."""
-    return keep_study_rows(type_movements(extract)).distinct()
+    return distinct_rows(_meet(keep_study_rows(type_movements(extract)), *FLIGHT_IDENTITY))
 
 
 def clean_airports(raw: DataFrame) -> DataFrame:
@@ -188,14 +195,14 @@ def top_aircraft(flights: DataFrame, origins: tuple[str, ...] = BUSY_AIRPORTS,
 
 def repeated_movements(*extracts: DataFrame) -> DataFrame:
     """Surplus copies of raw rows across the extracts: n - 1 for a row present n times."""
-    return duplicate_rows(stack_extracts(*extracts))
+    return duplicate_rows(_meet(stack_extracts(*extracts)))
 
 
 def movement_rejections(*extracts: DataFrame, start: str = STUDY_START, end: str = STUDY_END) -> DataFrame:
     """For every distinct raw row, the first cleaning rule that drops it
     (``bad_date``, ``out_of_period``, ``international``) or ``kept``; one row per
     reason with its count of distinct raw rows."""
-    distinct_raw = distinct_rows(stack_extracts(*extracts))
+    distinct_raw = distinct_rows(_meet(stack_extracts(*extracts)))
     fecha = parse_day_first_date("fecha")
     cls = F.col("clasificacion_vuelo")
     reason = (F.when(fecha.isNull(), "bad_date")
@@ -329,25 +336,21 @@ def republished_movement_changes(first: DataFrame, second: DataFrame) -> DataFra
     raw row of the second extract whose movement (all columns but grade and
     passengers) appears in the first is ``unchanged`` (the same raw row is in
     the first), ``re_graded`` (same passengers, other grade) or ``corrected``
-    (other passengers); counted per month of the movement date. Both extracts
-    are partitioned by movement once and counted row by row, then by passengers,
-    then by movement; NULL equals NULL throughout."""
-    stacked = first.select(*MOVEMENT_COLUMNS, F.lit(1).alias("in_first"), F.lit(0).alias("in_second")).unionAll(
-        second.select(*MOVEMENT_COLUMNS, F.lit(0), F.lit(1)))
-    distinct = stacked.groupBy(*MOVEMENT_COLUMNS).agg(F.max("in_first").alias("in_first"), F.max("in_second").alias("in_second"))
-    by_passengers = distinct.groupBy(*MOVEMENT_IDENTITY, "pasajeros").agg(
-        F.max("in_first").alias("in_first"), F.sum("in_second").alias("rows"),
-        F.sum(F.col("in_first") * F.col("in_second")).alias("unchanged"))
-    known = F.col("in_first") == 1
-    by_movement = by_passengers.groupBy(*MOVEMENT_IDENTITY).agg(
-        F.max("in_first").alias("in_first"), F.sum("unchanged").alias("unchanged"),
-        F.sum(F.when(known, F.col("rows") - F.col("unchanged")).otherwise(0)).alias("re_graded"),
-        F.sum(F.when(known, 0).otherwise(F.col("rows"))).alias("corrected")).where(known)
-    statuses = ("unchanged", "re_graded", "corrected")
-    per_month = by_movement.groupBy(F.trunc(parse_day_first_date("fecha"), "month").alias("month")).agg(
-        *[F.sum(s).alias(s) for s in statuses])
-    each = F.inline(F.array(*[F.struct(F.lit(s).alias("status"), F.col(s).alias("n_rows")) for s in statuses]))
-    return per_month.select("month", each).where(F.col("n_rows") > 0)
+    (other passengers); counted per month of the movement date. Both extracts are
+    shuffled and sorted once, which brings the rows of a movement together, then
+    those with the same passengers, then copies; NULL equals NULL throughout."""
+    stacked = first.select(*MOVEMENT_COLUMNS, F.lit(1).alias("in_first")).unionAll(second.select(*MOVEMENT_COLUMNS, F.lit(0)))
+    copies = Window.partitionBy(*MOVEMENT_IDENTITY, "pasajeros", "calidad_dato").orderBy("in_first")
+    every = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Each step builds on the one before, so that all of them use the first one's order.
+    known = (_meet(stacked, *MOVEMENT_IDENTITY)
+             .withColumns({"copy": F.row_number().over(copies), "row_known": F.max("in_first").over(every)})
+             .withColumn("passengers_known", F.max("row_known").over(Window.partitionBy(*MOVEMENT_IDENTITY, "pasajeros")))
+             .withColumn("movement_known", F.max("passengers_known").over(Window.partitionBy(*MOVEMENT_IDENTITY))))
+    status = F.when(F.col("row_known") == 1, "unchanged").when(F.col("passengers_known") == 1, "re_graded").otherwise("corrected")
+    republished = known.where("in_first = 0 and copy = 1 and movement_known = 1")
+    return (republished.groupBy(F.trunc(parse_day_first_date("fecha"), "month").alias("month"), status.alias("status"))
+            .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 # A clock time: one- or two-digit hour, colon, two-digit minute.
