@@ -60,11 +60,13 @@ def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ",",
     return reader.csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists",
+                    **options: str | int) -> None:
     """Export as delimited text with one header line and no row-number column.
     Values holding the separator or a quote are quoted; NULL is an empty field.
-    Spark writes a folder of part files, one per partition."""
-    (df.write.mode(mode).option("header", "true").option("sep", sep)
+    Spark writes a folder of part files, one per partition. ``options`` are further
+    options of Spark's CSV writer, such as ``compression``."""
+    (df.write.mode(mode).options(**options).option("header", "true").option("sep", sep)
        .option("quote", '"').option("escape", '"').option("quoteAll", "false")
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
