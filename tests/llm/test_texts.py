@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import corpus_rows
@@ -179,6 +180,17 @@ def test_documents_that_are_odd_only_in_combination(spark):
     assert sum(rejected) == sum(bad) and len(rejected) - sum(bad) <= 10
 
 
+def test_rules_learn_from_every_labelled_document(spark):
+    """Few of many documents are bad: the last ones by a hash of their id. All texts are made up."""
+    ids = [r.id for r in spark.range(12_000).orderBy(F.xxhash64("id")).collect()]
+    words = [chr(97 + k) + "word" for k in range(25)]
+    bad = set(ids[-10:])
+    rows = [(i, " ".join(words[: 20 + i % 5]) + (" ####" * 9 if i in bad else ""), int(i not in bad)) for i in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    judged = quality_rules.apply_quality_rules(docs, quality_rules.fit_quality_rules(docs, docs))
+    assert {r.doc_id for r in judged.filter("not kept").collect()} == bad
+
+
 def _ids(tokenizer: str) -> dict[int, list[int]]:
     encode = Tokenizer.from_file(tokenizer).encode
     return {d: encode(t, add_special_tokens=False).ids for d, t in ROWS}
