@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -36,7 +37,7 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
         shared_root(docs.sparkSession)
         return docs.withColumn(row, F.monotonically_increasing_id()).checkpoint(), row
     files = sorted(r[0] for r in placed.select(file).distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), f"{number} long, {file} string")
+    numbers = docs.sparkSession.createDataFrame(pa.table({number: pa.array(range(len(files)), pa.int64()), file: pa.array(files, pa.string())}))
     return placed.join(F.broadcast(numbers), file).select(*docs.columns, (F.shiftleft(number, 40) + F.col(place)).alias(row)), row
 
 

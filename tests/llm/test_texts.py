@@ -112,6 +112,13 @@ def test_repeats_match_a_plain_scan(corpus, nothing, without_id, monkeypatch):
     assert repeated_text.remove_repeats(nothing).count() == 0 and repeated_text.without_repeats(without_id).count() == 2
 
 
+def test_cut_texts_need_one_python_worker_a_task(corpus, capsys):
+    """Python steps that follow each other without a shuffle would hold two workers' memory."""
+    repeated_text.without_repeats(corpus).explain()
+    last_step = capsys.readouterr().out.split("Join")[0]
+    assert last_step.count("MapInArrow") == 1
+
+
 def test_one_copy_stays_of_rows_that_repeat_an_id(spark, monkeypatch):
     """Of texts in different blocks and shards, whichever blocks a shard receives first."""
     def in_turns(judge):

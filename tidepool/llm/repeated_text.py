@@ -103,10 +103,13 @@ def find_runs(block: TextBlock, ids: np.ndarray) -> Runs:
         return Runs(none, none, none.astype(np.uint64), none.astype(np.uint64), none, sums)
     at = np.arange(size - ANCHOR_BYTES + 1)
     anchors = span_hashes(sums, at, at + ANCHOR_BYTES)
-    ranked = (anchors & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)  # the leftmost of equal ones
-    anchor = (_least(ranked, MATCH_BYTES - ANCHOR_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    document = np.repeat(np.arange(len(block)), np.diff(block.offsets))[: len(anchor)]
-    inside = np.flatnonzero(np.arange(len(anchor)) + MATCH_BYTES <= block.offsets[document + 1])
+    ranked = anchors & np.uint64(0xFFFFFFFF00000000)
+    ranked |= at.view(np.uint64)  # the leftmost of equal ones
+    del at
+    anchor = _least(ranked, MATCH_BYTES - ANCHOR_BYTES + 1).astype(np.uint32)  # its place
+    del ranked
+    document = np.repeat(np.arange(len(block), dtype=np.int32), np.diff(block.offsets))[: len(anchor)]
+    inside = np.flatnonzero(np.arange(MATCH_BYTES, len(anchor) + MATCH_BYTES) <= block.offsets[1:][document])
     anchor, document = anchor[inside], document[inside]
     new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (document[1:] != document[:-1]))[: len(anchor)])
     start, count = inside[new], np.diff(np.append(new, len(anchor)))
@@ -201,9 +204,10 @@ def _ranges(places: np.ndarray) -> bytes:
     return np.column_stack([places[new], places[np.append(new[1:], True)[: len(places)]]]).astype(np.int64).tobytes()
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """Per document: `document` (its columns but for the text), n_bytes, n_removed, n_spans (maximal
-    removed stretches) and `kept`, the remaining bytes, which may have parts of cut characters."""
+    removed stretches) and `kept`, the remaining bytes, which may have parts of cut characters; or,
+    `as_text`, the remaining text without such parts."""
     shared_root(docs.sparkSession)
     blocks = _text_blocks_table(docs)
     text_bytes = blocks.agg(F.sum(F.length("data"))).first()[0] or 0
@@ -269,23 +273,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             removed, spans = (np.diff(np.append(0, np.cumsum(x))[block.offsets]) for x in (gone, begins))
             left = block.data[~gone].tobytes()
             ends = (block.offsets - np.append(0, np.cumsum(gone))[block.offsets]).tolist()
+            kept = [left[a:b] for a, b in zip(ends, ends[1:])]
+            kept = pa.array([k.decode(errors="ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_arrays([
-                row.column("documents").flatten(), pa.array(np.diff(block.offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array([left[a:b] for a, b in zip(ends, ends[1:])], pa.binary()),
+                row.column("documents").flatten(), pa.array(np.diff(block.offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), kept,
             ], ["document", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = blocks.schema["documents"].dataType.elementType.simpleString()
-    return blocks.join(repeats, "block", "left").mapInArrow(cut, f"document {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return blocks.join(repeats, "block", "left").mapInArrow(cut, f"document {kind}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents, all of them, with repeats cut from their texts. Characters that a cut splits are
     dropped. A column `n_chars`, if there is one, follows the text."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([t.decode(errors="ignore") for t in batch.column("kept").to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("document"), texts], ["document", "text"])
-
-    cut = remove_repeats(docs).select("document", "kept")
-    cut = cut.mapInArrow(decode, f"document {cut.schema['document'].dataType.simpleString()}, text string")
+    cut = remove_repeats(docs, as_text=True).select("document", F.col("kept").alias("text"))
     length = F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None
     return cut.select(*((F.col("text") if c == "text" else length if c == "n_chars" else F.col(f"document.`{c}`")).alias(c) for c in docs.columns))

@@ -65,13 +65,21 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return product - (product >= np.uint64(_PRIME)) * np.uint64(_PRIME)
 
 
+def _powers_of(base: int, n: int) -> np.ndarray:
+    """The first n powers of a number, modulo the prime."""
+    powers, size = np.ones(n, np.uint64), 1
+    while size < n:
+        more = min(size, _CHUNK, n - size)
+        powers[size : size + more] = _product(powers[:more], np.uint64(pow(base, size, _PRIME)))
+        size += more
+    return powers
+
+
 def _grow_powers(n: int) -> None:
     global _powers, _inverses
-    n = max(n, BLOCK_BYTES + 1)
-    while len(_powers) < n:
-        size = len(_powers)
-        _powers = np.concatenate([_powers, _product(_powers, np.uint64(pow(_BASE, size, _PRIME)))])
-        _inverses = np.concatenate([_inverses, _product(_inverses, np.uint64(pow(_BASE, -size, _PRIME)))])
+    if len(_powers) < n:
+        n = max(n, BLOCK_BYTES + 1, 2 * len(_powers))
+        _powers, _inverses = _powers_of(_BASE, n), _powers_of(pow(_BASE, -1, _PRIME), n)
 
 
 @dataclass
